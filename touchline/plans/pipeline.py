@@ -1,0 +1,212 @@
+"""The visit-mart pipeline as one lazily built set of DataFrames.
+
+``Pipeline`` wires the operators together over one folder of landed tables.
+Every stage is a cached property, so a job that needs several stages shares
+one logical plan (Spark reuses identical exchanges), and nothing runs until
+a result is written or collected.
+"""
+
+from __future__ import annotations
+
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from touchline.config import DEFAULT, Settings
+from touchline.operators import accounts, attribution, channels, costs, creatives, identity
+from touchline.operators import journeys, loading
+from touchline.sources.landed import LandedTables
+
+
+class Pipeline:
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULT):
+        self.spark = spark
+        self.settings = settings
+        self.raw = LandedTables(spark, folder)
+
+    # --- landing -----------------------------------------------------------
+    @cached_property
+    def visits(self) -> DataFrame:
+        return loading.load_visits(self.raw.visit_log)
+
+    @cached_property
+    def ad_costs(self) -> DataFrame:
+        return loading.load_ad_spend(self.raw.ad_spend)
+
+    @cached_property
+    def keyword_costs(self) -> DataFrame:
+        return loading.load_keyword_spend(self.raw.keyword_spend)
+
+    @cached_property
+    def accounts(self) -> DataFrame:
+        return accounts.snapshot_accounts(self.raw.account_docs, self.settings)
+
+    @cached_property
+    def payments(self) -> DataFrame:
+        return accounts.snapshot_payments(self.raw.payment_docs, self.settings)
+
+    @cached_property
+    def referrers(self) -> DataFrame:
+        return accounts.referrer_dictionary(self.raw.account_docs)
+
+    @cached_property
+    def campaigns(self) -> DataFrame:
+        return costs.campaign_names(self.ad_costs, self.keyword_costs)
+
+    # --- identity ----------------------------------------------------------
+    @cached_property
+    def links(self) -> DataFrame:
+        return identity.device_links(self.raw.visitor_params)
+
+    @cached_property
+    def households(self) -> DataFrame:
+        return identity.household_ids(self.links)
+
+    @cached_property
+    def members(self) -> DataFrame:
+        return identity.identity_members(self.links, self.households)
+
+    @cached_property
+    def identities(self) -> DataFrame:
+        return identity.resolve_visitors(self.visits, self.households)
+
+    # --- channels and dimensions ------------------------------------------
+    @cached_property
+    def rules(self) -> list[dict]:
+        return channels.load_rules(self.raw.channel_rules)
+
+    @cached_property
+    def channels(self) -> DataFrame:
+        return channels.classify_channels(self.visits, self.identities, self.referrers,
+                                          self.rules)
+
+    @cached_property
+    def campaign_levels(self) -> DataFrame:
+        return channels.resolve_campaign(self.visits, self.channels, self.campaigns)
+
+    @cached_property
+    def content_phrase(self) -> DataFrame:
+        return channels.resolve_content_phrase(self.visits)
+
+    @cached_property
+    def creative_history(self) -> creatives.CreativeHistory:
+        return creatives.CreativeHistory(self.raw.ad_snapshots, self.raw.ad_checks,
+                                         self.settings)
+
+    @cached_property
+    def ad_versions(self) -> DataFrame:
+        return self.creative_history.versions
+
+    @cached_property
+    def titles(self) -> DataFrame:
+        return creatives.title_versions(self.ad_versions)
+
+    @cached_property
+    def title_history(self) -> DataFrame:
+        return creatives.title_history(self.titles)
+
+    @cached_property
+    def creative_levels(self) -> DataFrame:
+        return channels.resolve_creative(self.visits, self.channels, self.title_history)
+
+    @cached_property
+    def images(self) -> DataFrame:
+        return creatives.latest_images(self.raw.image_docs)
+
+    # --- the enriched visit ------------------------------------------------
+    @cached_property
+    def visit_context(self) -> DataFrame:
+        """Every visit with identity, channel flags and the five dimension levels."""
+        cp = self.content_phrase.select("visit_id", "last_content", "last_phrase")
+        return (
+            self.visits.select("visit_id", "visit_ts", "dt", "last_ad_phrase", "last_banner_id",
+                               "visit_duration", "page_views", "bounce", "browser", "country",
+                               "city", "device_category", "browser_language")
+            .join(self.identities.select("visit_id", "identity"), "visit_id")
+            .join(self.channels.select("visit_id", "last_channel", "first_channel",
+                                       "is_significant", "is_paid_direct"), "visit_id")
+            .join(self.campaign_levels.select("visit_id", "last_campaign"), "visit_id")
+            .join(cp, "visit_id")
+            .join(self.creative_levels.select("visit_id", "last_ad_id", "last_ad_title"),
+                  "visit_id")
+        )
+
+    @cached_property
+    def journeys(self) -> DataFrame:
+        return journeys.journey_dimensions(self.visit_context, self.settings)
+
+    @cached_property
+    def mart_visits(self) -> DataFrame:
+        """In-window visits with their context, journey columns and allocated cost."""
+        j = self.journeys.drop("identity")
+        base = self.visit_context.where(
+            journeys.in_report_window(F.col("visit_ts"), self.settings))
+        return base.join(j, "visit_id").join(self.visit_costs.drop("dt"), "visit_id", "left")
+
+    # --- costs -------------------------------------------------------------
+    @cached_property
+    def keyword_cpc(self) -> DataFrame:
+        return costs.keyword_cpc(self.keyword_costs, self.settings)
+
+    @cached_property
+    def ad_cpc(self) -> DataFrame:
+        return costs.ad_cpc(self.ad_costs, self.settings)
+
+    @cached_property
+    def visit_costs(self) -> DataFrame:
+        v = self.visits.select("visit_id", "visit_ts", "dt", "last_ad_phrase",
+                               "last_banner_id").where(
+            journeys.in_report_window(F.col("visit_ts"), self.settings))
+        v = v.join(self.channels.select("visit_id", "is_paid_direct"), "visit_id")
+        return costs.cost_per_visit(v, self.keyword_cpc, self.ad_cpc)
+
+    # --- conversions and attribution ---------------------------------------
+    @cached_property
+    def failed_payments(self) -> DataFrame:
+        return attribution.true_failed_payments(self.raw.payment_docs, self.settings)
+
+    @cached_property
+    def conversions(self) -> DataFrame:
+        return attribution.conversions(self.raw.payment_docs, self.raw.account_docs,
+                                       self.failed_payments, self.settings)
+
+    @cached_property
+    def conversions_by_identity(self) -> DataFrame:
+        return attribution.conversions_by_identity(self.conversions, self.members)
+
+    @cached_property
+    def touches(self) -> DataFrame:
+        v = self.visits.select("visit_id", "visit_ts").where(
+            journeys.in_report_window(F.col("visit_ts"), self.settings))
+        return (v.join(self.identities.select("visit_id", "identity"), "visit_id")
+                .join(self.channels.select("visit_id", "is_significant"), "visit_id"))
+
+    @cached_property
+    def attribution(self) -> attribution.Attribution:
+        return attribution.Attribution(self.touches, self.conversions_by_identity,
+                                       self.settings)
+
+    @cached_property
+    def ledger(self) -> DataFrame:
+        return self.attribution.ledger()
+
+    @cached_property
+    def single_touch_ledger(self) -> DataFrame:
+        return self.attribution.single_touch()
+
+    @cached_property
+    def credit_per_visit(self) -> DataFrame:
+        return attribution.credit_per_visit(self.mart_base, self.attribution)
+
+    @cached_property
+    def visit_credit(self) -> DataFrame:
+        """Per-visit credit including the conversions-weight measure, for reports."""
+        return attribution.credit_per_visit(self.mart_base, self.attribution,
+                                            with_conversions=True)
+
+    @cached_property
+    def mart_base(self) -> DataFrame:
+        """Ids of the in-window visits (the rows of the visit mart)."""
+        return self.visits.select("visit_id", "visit_ts").where(
+            journeys.in_report_window(F.col("visit_ts"), self.settings))
