@@ -130,29 +130,31 @@ _CONV_COLS = ("conversion_kind", "conversion_id", "account_id", "conversion_ts",
 
 
 class Attribution:
-    """All five models over one set of touches and conversion fan-outs.
+    """All five models over the mart's touches and the conversion fan-outs.
 
-    ``touches``: visit_id, identity (non-NULL), visit_ts, is_significant, for
-    in-window visits. ``fanned``: the rows of ``conversions_by_identity``.
+    ``mart``: in-window visits with visit_id, identity (NULL allowed; such
+    visits cannot be credited), visit_ts, is_significant and any other
+    columns, which are carried into ``credited_mart``. ``fanned``: the rows
+    of ``conversions_by_identity``.
     """
 
-    def __init__(self, touches: DataFrame, fanned: DataFrame, settings: Settings = DEFAULT):
+    def __init__(self, mart: DataFrame, fanned: DataFrame, settings: Settings = DEFAULT):
         self.settings = settings
+        self.mart = mart
         origin = F.lit(settings.report_start_ts)
         half_life_s = settings.half_life_days * 86400.0
-        t = touches.where(F.col("identity").isNotNull()).select(
-            "identity", F.col("visit_ts").alias("ts"), F.lit(0).alias("kind"),
-            "visit_id", numeric_id(F.col("visit_id")).alias("vnum"),
-            F.col("is_significant").alias("is_sig"),
-            # 2^(age from a fixed origin / half-life): time-decay weights are
-            # g(touch) / sum of g over the eligible set, so no pair is needed.
-            F.pow(F.lit(2.0), seconds_between(origin, F.col("visit_ts")) / F.lit(half_life_s))
-            .alias("g"),
-        )
-        self.touches = t
+        # 2^(age from a fixed origin / half-life): a time-decay weight is
+        # g(touch) / sum of g over the eligible set, so no pair is needed.
+        g = F.pow(F.lit(2.0), seconds_between(origin, F.col("visit_ts")) / F.lit(half_life_s))
+        touched = mart.where(F.col("identity").isNotNull())
+        extra = [F.col("visit_ts").alias("ts"), F.lit(0).alias("kind"),
+                 numeric_id(F.col("visit_id")).alias("vnum"),
+                 F.col("is_significant").alias("is_sig"), g.alias("g")]
+        self.touches = touched.select("identity", "visit_id", *extra)
+        self.touches_wide = touched.select("*", *extra)
         c = fanned.select("identity", F.col("conversion_ts").alias("ts"), F.lit(1).alias("kind"),
                           *_CONV_COLS)
-        self.union = t.unionByName(c, allowMissingColumns=True)
+        self.union = self.touches.unionByName(c, allowMissingColumns=True)
         self.bucket = time_bucket(F.col("ts"), settings.journey_bucket_seconds)
 
     @cached_property
@@ -206,7 +208,12 @@ class Attribution:
         )
 
     def eligible_pairs(self) -> DataFrame:
-        """(conversion, eligible touch) pairs with their linear and time-decay weights."""
+        """(conversion, eligible touch) pairs with their linear and time-decay weights.
+
+        An equi-join on identity with a time residual; the eligibility rule
+        (significant touches only when the identity has one before the
+        conversion) is a per-row test thanks to ``sig_only`` from the scan.
+        """
         s = self.conversion_stats.where(F.col("n_total") > 0).select(
             F.col("identity").alias("_cid"), *_CONV_COLS, "sig_only", "n_total", "p_total")
         t = self.touches
@@ -231,54 +238,54 @@ class Attribution:
     def ledger(self) -> DataFrame:
         """Long credit ledger of all five models."""
         p = self.eligible_pairs()
-        frac = [p.select(F.lit(m).alias("model"), "conversion_kind", "conversion_id",
-                         "account_id", "conversion_ts", "visit_id",
-                         F.col("visit_ts").alias("touch_ts"), F.col(f"{m}_weight").alias("weight"),
-                         "amount", "is_approved", "is_failed") for m in FRACTIONAL]
         out = self.single_touch()
-        for f in frac:
-            out = out.unionByName(f)
+        for m in FRACTIONAL:
+            out = out.unionByName(p.select(
+                F.lit(m).alias("model"), "conversion_kind", "conversion_id", "account_id",
+                "conversion_ts", "visit_id", F.col("visit_ts").alias("touch_ts"),
+                F.col(f"{m}_weight").alias("weight"), "amount", "is_approved", "is_failed"))
         return out
 
-    def fractional_visit_credit(self) -> DataFrame:
-        """Per touch: linear and time-decay measures, without materialising pairs.
+    def _fractional_touch_credit(self) -> DataFrame:
+        """Touch rows (all mart columns) with linear and time-decay measures.
 
         A touch's share of a conversion is 1/N (linear) or g/P (time decay);
-        summing over the later conversions it is eligible for is a backward
-        running sum along the identity's timeline.
+        the sum over the later conversions it is eligible for is a backward
+        running sum along the identity's timeline, so no pair is formed.
         """
         s = self.conversion_stats.where(F.col("n_total") > 0)
         vals = _measure_values(F.col("conversion_kind"), F.col("amount"), F.col("is_approved"),
                                F.col("is_failed"))
         conv_rows = s.select(
             "identity", F.col("conversion_ts").alias("ts"), F.lit(1).alias("kind"),
-            "conversion_kind", "conversion_id", "sig_only",
-            *[(v / F.col("n_total")).alias(f"lin_{m}") for m, v in vals.items()],
-            *[(v / F.col("p_total")).alias(f"td_{m}") for m, v in vals.items()],
+            F.col("conversion_id").alias("_conv_id"), "sig_only",
+            *[(v / F.col("n_total")).alias(f"_lin_{m}") for m, v in vals.items()],
+            *[(v / F.col("p_total")).alias(f"_td_{m}") for m, v in vals.items()],
         )
-        u = self.touches.unionByName(conv_rows, allowMissingColumns=True)
+        u = self.touches_wide.unionByName(conv_rows, allowMissingColumns=True)
         is_conv = F.col("kind") == 1
         specs = {}
         for m in ALL_MEASURES:
             for k in ("lin", "td"):
-                c = F.col(f"{k}_{m}")
-                specs[f"all_{k}_{m}"] = ("sum", F.when(is_conv, c).otherwise(F.lit(0.0)))
-                specs[f"open_{k}_{m}"] = ("sum", F.when(is_conv & ~F.col("sig_only"), c)
-                                          .otherwise(F.lit(0.0)))
-        order = [F.col("ts").desc(), F.col("kind").desc(), F.col("conversion_kind"),
-                 F.col("conversion_id"), F.col("vnum"), F.col("visit_id")]
+                c = F.col(f"_{k}_{m}")
+                specs[f"_all_{k}_{m}"] = ("sum", F.when(is_conv, c).otherwise(F.lit(0.0)))
+                specs[f"_open_{k}_{m}"] = ("sum", F.when(is_conv & ~F.col("sig_only"), c)
+                                           .otherwise(F.lit(0.0)))
+        order = [F.col("ts").desc(), F.col("kind").desc(), F.col("_conv_id"),
+                 F.col("vnum"), F.col("visit_id")]
         scanned = running(u, ["identity"], order, -self.bucket, specs)
         t = scanned.where(F.col("kind") == 0)
         cols = []
         for m in ALL_MEASURES:
-            lin = F.when(F.col("is_sig"), F.col(f"all_lin_{m}")).otherwise(F.col(f"open_lin_{m}"))
-            td = F.when(F.col("is_sig"), F.col(f"all_td_{m}")).otherwise(F.col(f"open_td_{m}"))
+            lin = F.when(F.col("is_sig"), F.col(f"_all_lin_{m}")).otherwise(
+                F.col(f"_open_lin_{m}"))
+            td = F.when(F.col("is_sig"), F.col(f"_all_td_{m}")).otherwise(F.col(f"_open_td_{m}"))
             cols.append(lin.alias(f"{m}_linear"))
             cols.append((F.col("g") * td).alias(f"{m}_time_decay"))
-        return t.select("visit_id", *cols)
+        return t.select(*self.mart.columns, *cols)
 
     def single_touch_visit_credit(self) -> DataFrame:
-        """Per credited visit: the five measures of the three single-touch models."""
+        """Per credited visit: the measures of the three single-touch models."""
         led = self.single_touch()
         vals = _measure_values(F.col("conversion_kind"), F.col("amount"), F.col("is_approved"),
                                F.col("is_failed"))
@@ -289,23 +296,29 @@ class Attribution:
                 aggs.append(F.sum(F.when(hit, v)).alias(f"{m}_{model}"))
         return led.groupBy("visit_id").agg(*aggs)
 
+    def credited_mart(self) -> DataFrame:
+        """The mart with per-visit credit of every model, zero-filled.
 
-def credit_per_visit(mart_visits: DataFrame, attribution: Attribution,
-                     with_conversions: bool = False) -> DataFrame:
-    """Wide per-visit credit: five measures per model, zero-filled.
+        Columns are the mart's plus ``<measure><suffix>`` for the five
+        measures and ``conversions_count`` (credited weight of all
+        conversions) of each model; last-click carries no suffix.
+        """
+        frac = self._fractional_touch_credit()
+        frac_cols = [f"{m}_{model}" for m in ALL_MEASURES for model in FRACTIONAL]
+        lonely = self.mart.where(F.col("identity").isNull()).select(
+            *self.mart.columns, *[F.lit(0.0).alias(c) for c in frac_cols])
+        both = frac.unionByName(lonely)
+        single = self.single_touch_visit_credit()
+        j = both.join(single, "visit_id", "left")
+        cols = []
+        for model in MODELS:
+            for m in ALL_MEASURES:
+                cols.append(F.coalesce(F.col(f"{m}_{model}"), F.lit(0.0)).alias(
+                    f"{m}{SUFFIX[model]}"))
+        return j.select(*self.mart.columns, *cols)
 
-    Column names follow the visit mart: last-click measures carry no suffix.
-    With ``with_conversions`` a ``conversions_count<suffix>`` column per model
-    (the credited weight of all conversions) is added for reports.
-    """
-    single = attribution.single_touch_visit_credit()
-    frac = attribution.fractional_visit_credit()
-    v = mart_visits.select("visit_id").join(single, "visit_id", "left").join(
-        frac, "visit_id", "left")
-    measures = ALL_MEASURES if with_conversions else MEASURES
-    cols = []
-    for model in MODELS:
-        for m in measures:
-            cols.append(F.coalesce(F.col(f"{m}_{model}"), F.lit(0.0)).alias(
-                f"{m}{SUFFIX[model]}"))
-    return v.select("visit_id", *cols)
+
+def credit_columns(credited: DataFrame) -> DataFrame:
+    """The wide per-visit credit measures of the visit mart (25 columns)."""
+    return credited.select("visit_id", *[f"{m}{SUFFIX[model]}" for model in MODELS
+                                         for m in MEASURES])

@@ -4,6 +4,10 @@ Channels come from an ordered rule table: the first rule whose non-NULL
 conditions all hold wins. The table is configuration (tens of rows), so it is
 read once and folded into a single ``CASE WHEN`` chain that runs inside
 whole-stage codegen; no join against the rules is needed per visit.
+
+The ``with_*`` functions add columns to a visit frame, so the mart is built
+as one chain of lookups over the visits instead of separate frames joined
+back on the visit id.
 """
 
 from __future__ import annotations
@@ -26,13 +30,13 @@ PAID_PLATFORMS = ("Search", "Context")
 
 def load_rules(rules: DataFrame) -> list[dict]:
     """Read the (small) rule table in rule order; refuses oversized tables."""
-    n = rules.count()
-    if n > MAX_RULES:
-        raise ValueError(f"channel rule table has {n} rows; at most {MAX_RULES} are supported")
-    return [r.asDict() for r in rules.orderBy("rule_order").collect()]
+    capped = rules.limit(MAX_RULES + 1).orderBy("rule_order").collect()
+    if len(capped) > MAX_RULES:
+        raise ValueError(f"channel rule table exceeds {MAX_RULES} rows")
+    return [r.asDict() for r in capped]
 
 
-def _rule_condition(rule: dict, family: str, ref_known: Column, row_fields: Sequence[str]) -> Column:
+def _rule_condition(rule: dict, family: str, ref_known: Column) -> Column:
     cond = F.lit(True)
     if rule.get("ref_known") is not None:
         cond = cond & (ref_known if rule["ref_known"] else ~ref_known)
@@ -42,7 +46,7 @@ def _rule_condition(rule: dict, family: str, ref_known: Column, row_fields: Sequ
             cond = cond & F.coalesce(F.col(f"{family}_{field}") == F.lit(value), F.lit(False))
     for field, template in EXTRA_RULE_FIELDS.items():
         value = rule.get(field)
-        if value is not None and field in row_fields:
+        if value is not None:
             cond = cond & F.coalesce(F.col(template.format(f=family)) == F.lit(value), F.lit(False))
     domains = rule.get("internal_domains")
     if domains:
@@ -51,102 +55,96 @@ def _rule_condition(rule: dict, family: str, ref_known: Column, row_fields: Sequ
     return cond
 
 
-def rule_match(rules: list[dict], family: str, ref_known: Column,
-               row_fields: Sequence[str] = ()) -> Column:
+def rule_match(rules: list[dict], family: str, ref_known: Column) -> Column:
     """struct(channel, is_significant, is_paid_direct) of the first matching rule."""
     expr = None
     for rule in rules:
-        cond = _rule_condition(rule, family, ref_known, row_fields)
+        cond = _rule_condition(rule, family, ref_known)
         value = F.struct(F.lit(rule["channel"]).alias("channel"),
                          F.lit(bool(rule["is_significant"])).alias("is_significant"),
                          F.lit(bool(rule["is_paid_direct"])).alias("is_paid_direct"))
         expr = F.when(cond, value) if expr is None else expr.when(cond, value)
     if expr is None:
-        return F.lit(None).cast("struct<channel:string,is_significant:boolean,is_paid_direct:boolean>")
+        return F.lit(None).cast(
+            "struct<channel:string,is_significant:boolean,is_paid_direct:boolean>")
     return expr
 
 
-def visit_order(prefix: str = "") -> list[Column]:
-    """Journey order of visits: time, then the visit id as a number."""
-    return [F.col(f"{prefix}visit_ts"), numeric_id(F.col(f"{prefix}visit_id")),
-            F.col(f"{prefix}visit_id")]
-
-
 def journey_key(identity: Column, visit_id: Column) -> Column:
     """Identity, or a key of its own for a visit without identity."""
     return F.coalesce(identity, F.concat(F.lit("\u0000v_"), visit_id))
 
 
-def first_ref_tags(visits_with_identity: DataFrame) -> DataFrame:
-    """ref_tag of each identity's earliest visit over all history.
-
-    NULL times sort last. Computed as a grouped min (partial aggregation, so
-    a heavy identity does not skew a task) instead of a window.
-    """
-    v = visits_with_identity
+def first_ref_tags(visits: DataFrame) -> DataFrame:
+    """(_jkey, first_ref_tag): ref_tag of each identity's earliest visit over
+    all history, NULL times last. A grouped min (partial aggregation, so a
+    heavy identity does not skew a task) instead of a window."""
     order = F.struct(F.col("visit_ts").isNull().alias("no_ts"), F.col("visit_ts"),
                      numeric_id(F.col("visit_id")).alias("n"), F.col("visit_id"))
     return (
-        v.select(journey_key(F.col("identity"), F.col("visit_id")).alias("jkey"),
-                 order.alias("o"), "ref_tag")
-        .groupBy("jkey").agg(F.min_by("ref_tag", "o").alias("first_ref_tag"))
+        visits.select("_jkey", order.alias("o"), "ref_tag")
+        .groupBy("_jkey").agg(F.min_by("ref_tag", "o").alias("first_ref_tag"))
     )
 
 
-def classify_channels(visits: DataFrame, identities: DataFrame, referrers: DataFrame,
-                      rules: list[dict]) -> DataFrame:
-    """Last and first channel of every visit with significance and paid flags."""
-    v = visits.join(identities.select("visit_id", "identity"), "visit_id", "left")
-    firsts = first_ref_tags(v)
-    v = v.withColumn("jkey", journey_key(F.col("identity"), F.col("visit_id"))).join(
-        firsts, "jkey", "left")
+def with_channels(visits: DataFrame, referrers: DataFrame, rules: list[dict]) -> DataFrame:
+    """Add last/first referral labels, channels and the significance and
+    paid-search flags to visits that already carry ``identity``."""
+    v = visits.withColumn("_jkey", journey_key(F.col("identity"), F.col("visit_id")))
+    v = v.join(first_ref_tags(v), "_jkey", "left")
     last_dict = referrers.select(F.col("identifier").alias("ref_tag"),
                                  F.col("ref_label").alias("last_ref_label"))
     first_dict = referrers.select(F.col("identifier").alias("first_ref_tag"),
                                   F.col("ref_label").alias("first_ref_label"))
     v = v.join(last_dict, "ref_tag", "left").join(first_dict, "first_ref_tag", "left")
-    last = rule_match(rules, "last", F.col("last_ref_label").isNotNull(), v.columns)
-    first = rule_match(rules, "first", F.col("first_ref_label").isNotNull(), v.columns)
+    v = v.withColumn("_last", rule_match(rules, "last", F.col("last_ref_label").isNotNull()))
+    v = v.withColumn("_first", rule_match(rules, "first", F.col("first_ref_label").isNotNull()))
     return v.select(
-        "visit_id",
-        last.channel.alias("last_channel"),
-        first.channel.alias("first_channel"),
-        F.coalesce(last.is_significant, F.lit(False)).alias("is_significant"),
-        F.coalesce(last.is_paid_direct, F.lit(False)).alias("is_paid_direct"),
-        F.coalesce(first.is_paid_direct, F.lit(False)).alias("first_is_paid_direct"),
-        "last_ref_label",
-        "first_ref_label",
+        *[c for c in v.columns if c not in ("_jkey", "_last", "_first", "first_ref_tag")],
+        F.col("_last.channel").alias("last_channel"),
+        F.col("_first.channel").alias("first_channel"),
+        F.coalesce(F.col("_last.is_significant"), F.lit(False)).alias("is_significant"),
+        F.coalesce(F.col("_last.is_paid_direct"), F.lit(False)).alias("is_paid_direct"),
+        F.coalesce(F.col("_first.is_paid_direct"), F.lit(False)).alias("first_is_paid_direct"),
     )
 
 
+CHANNEL_COLUMNS = ("visit_id", "last_channel", "first_channel", "is_significant",
+                   "is_paid_direct", "first_is_paid_direct", "last_ref_label", "first_ref_label")
+
+
 def _campaign_label(name: Column, cid: Column) -> Column:
     return F.concat(name, F.lit(" ("), cid.cast("string"), F.lit(")"))
 
 
-def resolve_campaign(visits: DataFrame, channels: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Level 2: referral label, else the paid-search campaign, else UTM campaign."""
+def with_campaign(visits: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Add level 2 per family: the referral label; else for paid search the
+    campaign by click order id, then by the digits after the last '_' of the
+    UTM campaign, then the UTM campaign, then the order name; else the UTM
+    campaign. Ids compare as text, so 'sale_0101' does not match 101."""
     dim = campaigns.select(F.col("campaign_id").cast("string").alias("cid"),
-                           _campaign_label(F.col("campaign_name"), F.col("campaign_id")).alias("label"))
-    v = visits.select("visit_id", *[f"{f}_{c}" for f in FAMILIES
-                                    for c in ("order_id", "utm_campaign", "order_name")])
-    v = v.join(channels.select("visit_id", "last_ref_label", "first_ref_label", "is_paid_direct",
-                               "first_is_paid_direct"), "visit_id")
-    out = []
+                           _campaign_label(F.col("campaign_name"), F.col("campaign_id"))
+                           .alias("label"))
+    v = visits
+    temp = []
     for f in FAMILIES:
-        utm = blank_to_null(F.col(f"{f}_utm_campaign"))
         tail = F.nullif(F.regexp_extract(F.col(f"{f}_utm_campaign"), r"_([0-9]+)\z", 1), F.lit(""))
         v = v.withColumn(f"_{f}_order", blank_to_null(F.col(f"{f}_order_id")))
         v = v.withColumn(f"_{f}_tail", tail)
         by_order = dim.select(F.col("cid").alias(f"_{f}_order"), F.col("label").alias(f"_{f}_l1"))
         by_tail = dim.select(F.col("cid").alias(f"_{f}_tail"), F.col("label").alias(f"_{f}_l2"))
         v = v.join(by_order, f"_{f}_order", "left").join(by_tail, f"_{f}_tail", "left")
+        temp += [f"_{f}_order", f"_{f}_tail", f"_{f}_l1", f"_{f}_l2"]
+    out = []
+    for f in FAMILIES:
+        utm = blank_to_null(F.col(f"{f}_utm_campaign"))
         paid = F.col("is_paid_direct") if f == "last" else F.col("first_is_paid_direct")
         ref = blank_to_null(F.col(f"{f}_ref_label"))
         paid_campaign = F.coalesce(F.col(f"_{f}_l1"), F.col(f"_{f}_l2"), utm,
                                    blank_to_null(F.col(f"{f}_order_name")))
         out.append(F.coalesce(ref, F.when(paid, paid_campaign).otherwise(utm))
                    .alias(f"{f}_campaign"))
-    return v.select("visit_id", *out)
+    return v.select(*[c for c in v.columns if c not in temp], *out)
 
 
 def _paid_platform(f: str) -> Column:
@@ -154,7 +152,8 @@ def _paid_platform(f: str) -> Column:
 
 
 def content_phrase_columns() -> dict[str, Column]:
-    """Levels 3 and 4 per family, keyed by output name."""
+    """Levels 3 and 4 per family, keyed by output name: UTM content / term,
+    else banner name / ad phrase when the platform is Search or Context."""
     cols = {}
     for kind, utm, fallback in (("content", "utm_content", "banner_name"),
                                 ("phrase", "utm_term", "ad_phrase")):
@@ -166,24 +165,41 @@ def content_phrase_columns() -> dict[str, Column]:
     return cols
 
 
-def resolve_content_phrase(visits: DataFrame) -> DataFrame:
-    """Levels 3 and 4: UTM content / term, else banner name / phrase of paid platforms."""
-    cols = content_phrase_columns()
-    names = ("last_content", "first_content", "last_phrase", "first_phrase")
-    return visits.select("visit_id", *[cols[n].alias(n) for n in names])
+def with_content_phrase(visits: DataFrame) -> DataFrame:
+    """Add levels 3 and 4 for both families."""
+    return visits.select("*", *[c.alias(n) for n, c in content_phrase_columns().items()])
 
 
-def resolve_creative(visits: DataFrame, channels: DataFrame, titles: DataFrame) -> DataFrame:
-    """Level 5: clicked ad id and its title history, for paid-search visits only."""
-    v = visits.select("visit_id", "last_banner_id", "first_banner_id").join(
-        channels.select("visit_id", "is_paid_direct", "first_is_paid_direct"), "visit_id")
+def with_creative(visits: DataFrame, titles: DataFrame) -> DataFrame:
+    """Add level 5: the clicked ad id ('' and '0' are no id) and its title
+    history, for paid-search visits of each family only."""
     t = titles.select(F.col("ad_id").cast("string").alias("tid"), "title_history")
-    out = []
+    v = visits
     for f in FAMILIES:
         paid = F.col("is_paid_direct") if f == "last" else F.col("first_is_paid_direct")
         banner = F.col(f"{f}_banner_id")
-        ad = F.when(paid & banner.isNotNull() & ~banner.isin("", "0"), banner)
-        v = v.withColumn(f"{f}_ad_id", ad)
+        v = v.withColumn(f"{f}_ad_id", F.when(paid & banner.isNotNull() & ~banner.isin("", "0"),
+                                              banner))
         v = v.join(t.select(F.col("tid").alias(f"{f}_ad_id"),
                             F.col("title_history").alias(f"{f}_ad_title")), f"{f}_ad_id", "left")
-    return v.select("visit_id", "last_ad_id", "first_ad_id", "last_ad_title", "first_ad_title")
+    return v
+
+
+def classify_with_rules(visits: DataFrame, referrers: DataFrame, rules: list[dict]) -> DataFrame:
+    """Last-touch channel from an editable rule table.
+
+    Besides the standard conditions a rule may test ``ad_phrase``,
+    ``country`` and ``language`` (exact match) and ``internal_domains`` (a
+    list of referrer domains); rules without those keys behave as in
+    ``with_channels``.
+    """
+    d = referrers.select(F.col("identifier").alias("ref_tag"),
+                         F.col("ref_label").alias("_label"))
+    v = visits.join(d, "ref_tag", "left")
+    match = rule_match(rules, "last", F.col("_label").isNotNull())
+    return v.select(
+        "visit_id",
+        match.channel.alias("channel"),
+        F.coalesce(match.is_significant, F.lit(False)).alias("is_significant"),
+        F.coalesce(match.is_paid_direct, F.lit(False)).alias("is_paid_direct"),
+    )

@@ -84,22 +84,20 @@ def phrase_criterion(phrase) -> F.Column:
         F.replace(phrase, F.lit(DISPLAY_CRITERIA_SUFFIX), F.lit("")))
 
 
-def cost_per_visit(mart_visits: DataFrame, kw_cpc: DataFrame, ad_cpc_: DataFrame) -> DataFrame:
-    """Cost of each paid-search visit: that day's keyword CPC, else the ad's CPC.
+def with_visit_cost(visits: DataFrame, kw_cpc: DataFrame, ad_cpc_: DataFrame) -> DataFrame:
+    """Add ``ad_cost_per_visit``: for paid-search visits that day's keyword
+    CPC of the phrase, else the ad's CPC; NULL for other visits.
 
-    ``mart_visits`` needs visit_id, dt, is_paid_direct, last_ad_phrase and
-    last_banner_id. Both CPC tables hold one row per key, so the lookups
-    never multiply visits.
+    ``visits`` needs dt, is_paid_direct, last_ad_phrase and last_banner_id.
+    Both CPC tables hold one row per key, so the lookups never multiply visits.
     """
-    v = mart_visits.select(
-        "visit_id", "dt",
-        F.when(F.col("is_paid_direct"), phrase_criterion(F.col("last_ad_phrase"))).alias("_crit"),
-        F.when(F.col("is_paid_direct"), F.col("last_banner_id")).alias("_ad"),
-    )
+    v = visits.withColumn(
+        "_crit", F.when(F.col("is_paid_direct"), phrase_criterion(F.col("last_ad_phrase")))
+    ).withColumn("_ad", F.when(F.col("is_paid_direct"), F.col("last_banner_id")))
     kw = kw_cpc.select(F.col("date").alias("dt"), F.col("criterion").alias("_crit"),
                        F.col("cpc").alias("_kw"))
     ad = ad_cpc_.select(F.col("date").alias("dt"), F.col("ad_id").alias("_ad"),
                         F.col("cpc").alias("_adc"))
     j = v.join(kw, ["dt", "_crit"], "left").join(ad, ["dt", "_ad"], "left")
-    return j.select("visit_id", "dt",
+    return j.select(*visits.columns,
                     F.coalesce("_kw", "_adc").cast("decimal(18,4)").alias("ad_cost_per_visit"))

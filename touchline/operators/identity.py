@@ -65,19 +65,32 @@ def identity_members(links: DataFrame, households: DataFrame) -> DataFrame:
     )
 
 
-def resolve_visitors(visits: DataFrame, households: DataFrame) -> DataFrame:
-    """Identity per visit: household, else 'h_' + user hash, else 'c_' + client."""
-    h = households.select("client_id", "household_id", "account_count")
-    joined = visits.select("visit_id", "client_id", "user_hash").join(h, "client_id", "left")
-    identity = F.coalesce(F.col("household_id"), prefixed("h_", F.col("user_hash")),
+def with_identity(visits: DataFrame, households: DataFrame) -> DataFrame:
+    """Add identity and identity_source to every visit.
+
+    identity = the browser's household, else 'h_' + user hash, else
+    'c_' + client id. One lookup join on client_id; the household table
+    has one row per linked browser, so visits are never multiplied.
+    """
+    h = households.select("client_id", F.col("household_id").alias("_household"),
+                          F.col("account_count").alias("_accounts"))
+    joined = visits.join(h, "client_id", "left")
+    identity = F.coalesce(F.col("_household"), prefixed("h_", F.col("user_hash")),
                           prefixed("c_", F.col("client_id")))
     source = (
-        F.when(F.col("household_id").isNotNull() & (F.col("account_count") > 1), "mongo_household")
-        .when(F.col("household_id").isNotNull(), "mongo")
+        F.when(F.col("_household").isNotNull() & (F.col("_accounts") > 1), "mongo_household")
+        .when(F.col("_household").isNotNull(), "mongo")
         .when(F.col("user_hash").isNotNull(), "hash")
         .otherwise("client_id")
     )
-    return joined.select("visit_id", identity.alias("identity"), source.alias("identity_source"))
+    return joined.withColumn("identity", identity).withColumn(
+        "identity_source", source).drop("_household", "_accounts")
+
+
+def resolve_visitors(visits: DataFrame, households: DataFrame) -> DataFrame:
+    """Identity per visit."""
+    return with_identity(visits.select("visit_id", "client_id", "user_hash"), households).select(
+        "visit_id", "identity", "identity_source")
 
 
 def multi_identity_accounts(links: DataFrame, members: DataFrame) -> DataFrame:

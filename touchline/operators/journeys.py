@@ -20,33 +20,45 @@ def in_report_window(ts, settings: Settings) -> F.Column:
     return (ts >= F.lit(settings.report_start_ts)) & (ts < F.lit(settings.as_of))
 
 
-def journey_dimensions(visits: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Carry the latest significant visit's six dimensions (NULLs included)
-    along each identity's whole history; keep in-window visits and flag each
-    identity's first of them.
+def with_journey(visits: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """In-window visits with the carried-forward last significant dimensions
+    (``lsig_*``) and ``is_new_user``.
 
-    ``visits`` needs visit_id, visit_ts, identity, is_significant and the six
-    ``last_*`` dimension columns.
+    The six dimensions of the latest significant visit at or before each
+    visit are carried along the identity's whole history, NULLs included;
+    before any significant visit a visit keeps its own. Only then are visits
+    outside the report window dropped, and is_new_user marks each identity's
+    first remaining visit. ``visits`` needs visit_id, visit_ts, identity,
+    is_significant and the six ``last_*`` dimension columns.
     """
     dims = F.struct(*[F.col(src).alias(name) for name, src in CARRIED])
     v = visits.where(F.col("visit_ts").isNotNull()).select(
-        "visit_id", "visit_ts", "identity", "is_significant",
-        journey_key(F.col("identity"), F.col("visit_id")).alias("jkey"),
-        numeric_id(F.col("visit_id")).alias("vnum"),
-        dims.alias("own"),
-        in_report_window(F.col("visit_ts"), settings).alias("in_window"),
+        "*",
+        journey_key(F.col("identity"), F.col("visit_id")).alias("_jkey"),
+        numeric_id(F.col("visit_id")).alias("_vnum"),
+        dims.alias("_own"),
+        in_report_window(F.col("visit_ts"), settings).alias("_in_window"),
     )
-    order = [F.col("visit_ts"), F.col("vnum"), F.col("visit_id")]
+    order = [F.col("visit_ts"), F.col("_vnum"), F.col("visit_id")]
     sig = F.when(F.col("is_significant"),
-                 F.struct("visit_ts", "vnum", "visit_id", F.col("own").alias("dims")))
+                 F.struct("visit_ts", "_vnum", "visit_id", F.col("_own").alias("dims")))
     scanned = running(
-        v, ["jkey"], order, time_bucket(F.col("visit_ts"), settings.journey_bucket_seconds),
-        {"lsig": ("max", sig), "seen": ("sum", F.col("in_window").cast("long"))},
+        v, ["_jkey"], order, time_bucket(F.col("visit_ts"), settings.journey_bucket_seconds),
+        {"_lsig": ("max", sig), "_seen": ("sum", F.col("_in_window").cast("long"))},
     )
-    carried = F.when(F.col("lsig").isNull(), F.col("own")).otherwise(F.col("lsig.dims"))
-    out = scanned.where("in_window").withColumn("_c", carried)
+    carried = F.when(F.col("_lsig").isNull(), F.col("_own")).otherwise(F.col("_lsig.dims"))
+    out = scanned.where("_in_window").withColumn("_c", carried)
+    # The computed flag replaces the tracker's own per-browser is_new_user.
     return out.select(
-        "visit_id", "identity",
+        *[c for c in visits.columns if c != "is_new_user"],
         *[F.col(f"_c.{name}").alias(f"lsig_{name}") for name, _ in CARRIED],
-        (F.col("seen") == 1).cast("smallint").alias("is_new_user"),
+        (F.col("_seen") == 1).cast("smallint").alias("is_new_user"),
     )
+
+
+JOURNEY_COLUMNS = ("visit_id", "identity", *[f"lsig_{n}" for n, _ in CARRIED], "is_new_user")
+
+
+def journey_dimensions(visits: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """The journey columns of the in-window visits."""
+    return with_journey(visits, settings).select(*JOURNEY_COLUMNS)

@@ -1,0 +1,10 @@
+"""Reference SQL (DuckDB dialect) for jobs whose result SQL states exactly.
+
+Each statement reads the landed tables as views named after them and is
+written independently of the Spark code (pair joins where Spark scans), so
+comparing both checks the Spark formulation.
+"""
+
+from __future__ import annotations
+
+ORACLE_SQL: dict[str, str] = {}

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT, Settings
-from touchline.operators import creatives, identity, loading
+from touchline.operators import attribution, channels, creatives, identity, journeys
+from touchline.operators import loading, quality, reports
 from touchline.plans.pipeline import Pipeline
 
 
@@ -73,7 +74,7 @@ def multi_identity_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolve_visitors(spark: SparkSession, folder: str) -> DataFrame:
     """Identity per visit."""
-    return _p(spark, folder).identities
+    return identity.resolve_visitors(_p(spark, folder).visits, _p(spark, folder).households)
 
 
 def high_water_marks(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,27 +105,30 @@ def unique_key_violations(spark: SparkSession, folder: str) -> DataFrame:
 # --- channels and dimensions -------------------------------------------------
 def classify_channels(spark: SparkSession, folder: str) -> DataFrame:
     """Last and first channel per visit."""
-    return _p(spark, folder).channels
+    return _p(spark, folder).enriched.select(*channels.CHANNEL_COLUMNS)
 
 
 def resolve_campaign(spark: SparkSession, folder: str) -> DataFrame:
     """Last and first campaign label per visit."""
-    return _p(spark, folder).campaign_levels
+    return _p(spark, folder).enriched.select("visit_id", "last_campaign", "first_campaign")
 
 
 def resolve_content_phrase(spark: SparkSession, folder: str) -> DataFrame:
     """Last and first ad content and search phrase per visit."""
-    return _p(spark, folder).content_phrase
+    return channels.with_content_phrase(_p(spark, folder).visits).select(
+        "visit_id", "last_content", "first_content", "last_phrase", "first_phrase")
 
 
 def resolve_creative(spark: SparkSession, folder: str) -> DataFrame:
     """Clicked ad id and title history of paid-search visits."""
-    return _p(spark, folder).creative_levels
+    return _p(spark, folder).enriched.select("visit_id", "last_ad_id", "first_ad_id",
+                                             "last_ad_title", "first_ad_title")
 
 
 def journey_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """Carried-forward last significant dimensions and the new-user flag."""
-    return _p(spark, folder).journeys
+    p = _p(spark, folder)
+    return journeys.journey_dimensions(p.enriched, p.settings)
 
 
 def sync_campaign_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,9 +186,7 @@ def campaign_scope(spark: SparkSession, folder: str) -> DataFrame:
 def creative_as_of_click(spark: SparkSession, folder: str) -> DataFrame:
     """The ad version live on each paid-search visit's date."""
     p = _p(spark, folder)
-    v = p.visit_context.where(
-        (F.col("visit_ts") >= F.lit(p.settings.report_start_ts))
-        & (F.col("visit_ts") < F.lit(p.settings.as_of)))
+    v = p.enriched.where(journeys.in_report_window(F.col("visit_ts"), p.settings))
     return creatives.creative_as_of(v, p.ad_versions)
 
 
@@ -245,4 +247,180 @@ def credit_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 def credit_per_visit(spark: SparkSession, folder: str) -> DataFrame:
     """Wide per-visit credit measures of the visit mart."""
-    return _p(spark, folder).credit_per_visit
+    return attribution.credit_columns(_p(spark, folder).credited)
+
+
+# --- reports -----------------------------------------------------------------
+
+
+def report_by_touch_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Credit per model, touch day and channel."""
+    p = _p(spark, folder)
+    return reports.report_by_touch_date(p.credited)
+
+
+def report_by_event_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Credit per single-touch model, conversion day and channel."""
+    p = _p(spark, folder)
+    return reports.report_by_event_date(p.single_touch_ledger, p.enriched)
+
+
+def compare_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Approved revenue per channel under the five models."""
+    p = _p(spark, folder)
+    return reports.compare_models(p.credited)
+
+
+def traffic_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Traffic figures per day and channel."""
+    return reports.traffic_kpis(_p(spark, folder).mart)
+
+
+def revenue_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue figures per model and channel."""
+    p = _p(spark, folder)
+    return reports.revenue_kpis(p.credited)
+
+
+def conversion_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversion rates per model and channel."""
+    p = _p(spark, folder)
+    return reports.conversion_funnel(p.credited)
+
+
+def ad_efficiency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-ad spend against last-click revenue."""
+    p = _p(spark, folder)
+    return reports.ad_efficiency(p.ad_costs, p.single_touch_ledger, p.enriched, p.settings)
+
+
+def unit_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """Allocated cost per unit of paid-search traffic, per campaign."""
+    p = _p(spark, folder)
+    return reports.unit_costs(p.credited)
+
+
+def time_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits and distinct users per day, week and month."""
+    return reports.time_buckets(_p(spark, folder).mart)
+
+
+def utm_drilldown(spark: SparkSession, folder: str) -> DataFrame:
+    """Channel -> campaign -> content -> phrase totals with subtotals."""
+    p = _p(spark, folder)
+    return reports.utm_drilldown(p.credited)
+
+
+def distinct_user_sparkline(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct users per day and for the whole period."""
+    return reports.distinct_user_sparkline(_p(spark, folder).mart)
+
+
+def approx_daily_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct users per day."""
+    return reports.approx_daily_users(_p(spark, folder).mart)
+
+
+def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate duration quantiles per channel."""
+    return reports.approx_duration_quantiles(_p(spark, folder).mart)
+
+
+def period_over_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Current month against the equally long period before."""
+    p = _p(spark, folder)
+    return reports.period_over_period(p.mart, p.single_touch_ledger, p.settings)
+
+
+def mask_incompatible_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Channel report with cost metrics masked where there is no paid traffic."""
+    return reports.mask_incompatible_metrics(_p(spark, folder).mart)
+
+
+def creative_gallery(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-ad gallery card: creative, image, titles, spend, revenue, ROAS."""
+    p = _p(spark, folder)
+    return reports.creative_gallery(p.ad_versions, p.images, p.title_history, p.ad_costs,
+                                    p.single_touch_ledger, p.enriched, p.settings)
+
+
+def slice_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Example slice: last-click revenue by country for paid-search and organic
+    traffic on desktop and mobile."""
+    p = _p(spark, folder)
+    return reports.slice_metrics(
+        p.credited, "revenue", "country",
+        filters={"source": ["Direct: Search", "Direct: Networks", "Direct", "Organic search"],
+                 "device": [1, 2]})
+
+
+def classify_by_rule_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Last channel of each visit from the editable rule table."""
+    p = _p(spark, folder)
+    return channels.classify_with_rules(p.visits, p.referrers, p.rules)
+
+
+def refresh_rollups(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard chart aggregates computed ahead of use."""
+    p = _p(spark, folder)
+    return reports.dashboard_rollups(p.credited)
+
+
+# --- data quality -------------------------------------------------------------
+def _mart_checks(p: Pipeline) -> DataFrame:
+    return p.mart
+
+
+def dq_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated keys in the built tables."""
+    p = _p(spark, folder)
+    return quality.dq_duplicates(p.visits, p.payments, p.accounts, p.credited)
+
+
+def dq_row_count_drop(spark: SparkSession, folder: str) -> DataFrame:
+    """Row-count falls since the previous quality run."""
+    p = _p(spark, folder)
+    counts = quality.row_counts(p.visits, p.accounts, p.payments, p.mart)
+    return quality.dq_row_count_drop(counts, p.raw.quality_history)
+
+
+def dq_fill_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill-rate drop of the mart's key columns."""
+    p = _p(spark, folder)
+    return quality.dq_fill_rate(quality.fill_shares(_mart_checks(p)), p.raw.quality_history,
+                                p.settings)
+
+
+def dq_link_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Stalling or falling growth of the link set."""
+    p = _p(spark, folder)
+    total = p.links.agg(F.count("*").alias("total"))
+    return quality.dq_link_growth(total, p.raw.quality_history, p.settings)
+
+
+def dq_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Age of the newest mart visit."""
+    p = _p(spark, folder)
+    return quality.dq_freshness(_mart_checks(p), p.settings)
+
+
+def dq_date_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The largest holes between visit dates."""
+    return quality.dq_date_gaps(_mart_checks(_p(spark, folder)))
+
+
+def dq_cost_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Billed spend against allocated cost."""
+    p = _p(spark, folder)
+    return quality.dq_cost_reconciliation(p.ad_costs, p.visit_costs, p.settings)
+
+
+def dq_run_log_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors and warnings of each loader job's latest run."""
+    return quality.dq_run_log_summary(_p(spark, folder).raw.run_log)
+
+
+def run_data_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """All quality checks as uniform report rows."""
+    from touchline.plans.audit import quality_report
+    return quality_report(_p(spark, folder)).report

@@ -1,9 +1,13 @@
 """The visit-mart pipeline as one lazily built set of DataFrames.
 
-``Pipeline`` wires the operators together over one folder of landed tables.
-Every stage is a cached property, so a job that needs several stages shares
-one logical plan (Spark reuses identical exchanges), and nothing runs until
-a result is written or collected.
+``Pipeline`` wires the operators over one folder of landed tables. The
+enriched visit table is built as a single chain -- identity, channels and
+the five dimension levels are lookups against small dimension tables -- so
+the fact table is scanned once and shuffled only where the semantics need it
+(dedup by visit id, first referral tag and journey scans by identity).
+Every stage is a cached property; with ``materialize=True`` the enriched
+visits and the credited mart are checkpointed for jobs that read them many
+times.
 """
 
 from __future__ import annotations
@@ -16,14 +20,23 @@ from pyspark.sql import functions as F
 from touchline.config import DEFAULT, Settings
 from touchline.operators import accounts, attribution, channels, costs, creatives, identity
 from touchline.operators import journeys, loading
+from touchline.session import materialize
 from touchline.sources.landed import LandedTables
 
 
 class Pipeline:
-    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULT):
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULT,
+                 materialize: bool = False):
         self.spark = spark
         self.settings = settings
         self.raw = LandedTables(spark, folder)
+        self._materialize = materialize
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return materialize(df) if self._materialize else df
+
+    def _in_window(self) -> F.Column:
+        return journeys.in_report_window(F.col("visit_ts"), self.settings)
 
     # --- landing -----------------------------------------------------------
     @cached_property
@@ -67,28 +80,7 @@ class Pipeline:
     def members(self) -> DataFrame:
         return identity.identity_members(self.links, self.households)
 
-    @cached_property
-    def identities(self) -> DataFrame:
-        return identity.resolve_visitors(self.visits, self.households)
-
-    # --- channels and dimensions ------------------------------------------
-    @cached_property
-    def rules(self) -> list[dict]:
-        return channels.load_rules(self.raw.channel_rules)
-
-    @cached_property
-    def channels(self) -> DataFrame:
-        return channels.classify_channels(self.visits, self.identities, self.referrers,
-                                          self.rules)
-
-    @cached_property
-    def campaign_levels(self) -> DataFrame:
-        return channels.resolve_campaign(self.visits, self.channels, self.campaigns)
-
-    @cached_property
-    def content_phrase(self) -> DataFrame:
-        return channels.resolve_content_phrase(self.visits)
-
+    # --- creatives ---------------------------------------------------------
     @cached_property
     def creative_history(self) -> creatives.CreativeHistory:
         return creatives.CreativeHistory(self.raw.ad_snapshots, self.raw.ad_checks,
@@ -106,43 +98,30 @@ class Pipeline:
     def title_history(self) -> DataFrame:
         return creatives.title_history(self.titles)
 
-    @cached_property
-    def creative_levels(self) -> DataFrame:
-        return channels.resolve_creative(self.visits, self.channels, self.title_history)
-
     @cached_property
     def images(self) -> DataFrame:
         return creatives.latest_images(self.raw.image_docs)
 
     # --- the enriched visit ------------------------------------------------
     @cached_property
-    def visit_context(self) -> DataFrame:
-        """Every visit with identity, channel flags and the five dimension levels."""
-        cp = self.content_phrase.select("visit_id", "last_content", "last_phrase")
-        return (
-            self.visits.select("visit_id", "visit_ts", "dt", "last_ad_phrase", "last_banner_id",
-                               "visit_duration", "page_views", "bounce", "browser", "country",
-                               "city", "device_category", "browser_language")
-            .join(self.identities.select("visit_id", "identity"), "visit_id")
-            .join(self.channels.select("visit_id", "last_channel", "first_channel",
-                                       "is_significant", "is_paid_direct"), "visit_id")
-            .join(self.campaign_levels.select("visit_id", "last_campaign"), "visit_id")
-            .join(cp, "visit_id")
-            .join(self.creative_levels.select("visit_id", "last_ad_id", "last_ad_title"),
-                  "visit_id")
-        )
-
-    @cached_property
-    def journeys(self) -> DataFrame:
-        return journeys.journey_dimensions(self.visit_context, self.settings)
-
-    @cached_property
-    def mart_visits(self) -> DataFrame:
-        """In-window visits with their context, journey columns and allocated cost."""
-        j = self.journeys.drop("identity")
-        base = self.visit_context.where(
-            journeys.in_report_window(F.col("visit_ts"), self.settings))
-        return base.join(j, "visit_id").join(self.visit_costs.drop("dt"), "visit_id", "left")
+    def rules(self) -> list[dict]:
+        return channels.load_rules(self.raw.channel_rules)
+
+    @cached_property
+    def enriched(self) -> DataFrame:
+        """Every visit with identity, channels and the five dimension levels."""
+        v = identity.with_identity(self.visits, self.households)
+        v = channels.with_channels(v, self.referrers, self.rules)
+        v = channels.with_campaign(v, self.campaigns)
+        v = channels.with_content_phrase(v)
+        v = channels.with_creative(v, self.title_history)
+        return self._keep(v)
+
+    @cached_property
+    def mart(self) -> DataFrame:
+        """In-window visits with journey columns and allocated cost."""
+        m = journeys.with_journey(self.enriched, self.settings)
+        return costs.with_visit_cost(m, self.keyword_cpc, self.ad_cpc)
 
     # --- costs -------------------------------------------------------------
     @cached_property
@@ -155,11 +134,10 @@ class Pipeline:
 
     @cached_property
     def visit_costs(self) -> DataFrame:
-        v = self.visits.select("visit_id", "visit_ts", "dt", "last_ad_phrase",
-                               "last_banner_id").where(
-            journeys.in_report_window(F.col("visit_ts"), self.settings))
-        v = v.join(self.channels.select("visit_id", "is_paid_direct"), "visit_id")
-        return costs.cost_per_visit(v, self.keyword_cpc, self.ad_cpc)
+        v = self.enriched.where(self._in_window()).select(
+            "visit_id", "dt", "is_paid_direct", "last_ad_phrase", "last_banner_id")
+        return costs.with_visit_cost(v, self.keyword_cpc, self.ad_cpc).select(
+            "visit_id", "dt", "ad_cost_per_visit")
 
     # --- conversions and attribution ---------------------------------------
     @cached_property
@@ -175,17 +153,21 @@ class Pipeline:
     def conversions_by_identity(self) -> DataFrame:
         return attribution.conversions_by_identity(self.conversions, self.members)
 
-    @cached_property
-    def touches(self) -> DataFrame:
-        v = self.visits.select("visit_id", "visit_ts").where(
-            journeys.in_report_window(F.col("visit_ts"), self.settings))
-        return (v.join(self.identities.select("visit_id", "identity"), "visit_id")
-                .join(self.channels.select("visit_id", "is_significant"), "visit_id"))
+    def attribution_over(self, mart: DataFrame) -> attribution.Attribution:
+        return attribution.Attribution(mart, self.conversions_by_identity, self.settings)
 
     @cached_property
     def attribution(self) -> attribution.Attribution:
-        return attribution.Attribution(self.touches, self.conversions_by_identity,
-                                       self.settings)
+        """Attribution over the narrow touch set (no report columns)."""
+        touches = self.enriched.where(self._in_window()).select(
+            "visit_id", "visit_ts", "identity", "is_significant")
+        return self.attribution_over(touches)
+
+    @cached_property
+    def credited(self) -> DataFrame:
+        """The visit mart: every in-window visit with its dimensions, journey
+        columns, cost and the credit of all five models."""
+        return self._keep(self.attribution_over(self.mart).credited_mart())
 
     @cached_property
     def ledger(self) -> DataFrame:
@@ -194,19 +176,3 @@ class Pipeline:
     @cached_property
     def single_touch_ledger(self) -> DataFrame:
         return self.attribution.single_touch()
-
-    @cached_property
-    def credit_per_visit(self) -> DataFrame:
-        return attribution.credit_per_visit(self.mart_base, self.attribution)
-
-    @cached_property
-    def visit_credit(self) -> DataFrame:
-        """Per-visit credit including the conversions-weight measure, for reports."""
-        return attribution.credit_per_visit(self.mart_base, self.attribution,
-                                            with_conversions=True)
-
-    @cached_property
-    def mart_base(self) -> DataFrame:
-        """Ids of the in-window visits (the rows of the visit mart)."""
-        return self.visits.select("visit_id", "visit_ts").where(
-            journeys.in_report_window(F.col("visit_ts"), self.settings))
