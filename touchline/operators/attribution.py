@@ -40,7 +40,8 @@ SUFFIX = {"last_click": "", "first_touch": "_first_touch",
 MEASURES = ("payments_approved_count", "payments_approved_sum", "payments_failed_count",
             "payments_failed_sum", "registrations_count")
 APPROVED = "approved"
-ZERO_MONEY = F.lit(0).cast("decimal(18,6)")
+def _zero_money() -> Column:
+    return F.lit(0).cast("decimal(18,6)")
 
 
 def true_failed_payments(payment_docs: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -53,7 +54,7 @@ def true_failed_payments(payment_docs: DataFrame, settings: Settings = DEFAULT)
     """
     p = payment_docs.where(F.col("created_at").isNotNull()).select(
         "payment_id", F.col("user").alias("account_id"),
-        F.coalesce(money("amount"), ZERO_MONEY).alias("amount"),
+        F.coalesce(money("amount"), _zero_money()).alias("amount"),
         local_time("created_at", settings.utc_offset_hours).alias("created_ts"),
         F.coalesce(F.col("status") == F.lit(APPROVED), F.lit(False)).alias("_ok"),
     )
@@ -82,7 +83,7 @@ def conversions(payment_docs: DataFrame, account_docs: DataFrame, failed: DataFr
         F.col("payment_id").alias("conversion_id"),
         F.col("user").alias("account_id"),
         local_time("created_at", settings.utc_offset_hours).alias("conversion_ts"),
-        F.coalesce(money("amount"), ZERO_MONEY).alias("amount"),
+        F.coalesce(money("amount"), _zero_money()).alias("amount"),
         F.coalesce(F.col("status") == F.lit(APPROVED), F.lit(False)).alias("is_approved"),
     )
     flagged = failed.select(F.col("payment_id").alias("conversion_id"),
@@ -94,7 +95,7 @@ def conversions(payment_docs: DataFrame, account_docs: DataFrame, failed: DataFr
         F.col("account_id").alias("conversion_id"),
         "account_id",
         local_time("created_at", settings.utc_offset_hours).alias("conversion_ts"),
-        ZERO_MONEY.alias("amount"),
+        _zero_money().alias("amount"),
         F.lit(False).alias("is_approved"),
         F.lit(False).alias("is_failed"),
     )
@@ -138,8 +139,10 @@ class Attribution:
     of ``conversions_by_identity``.
     """
 
-    def __init__(self, mart: DataFrame, fanned: DataFrame, settings: Settings = DEFAULT):
+    def __init__(self, mart: DataFrame, fanned: DataFrame, settings: Settings = DEFAULT,
+                 keep=lambda df: df):
         self.settings = settings
+        self._keep = keep
         self.mart = mart
         origin = F.lit(settings.report_start_ts)
         half_life_s = settings.half_life_days * 86400.0
@@ -183,8 +186,8 @@ class Attribution:
             F.when(mode_sig, F.col("p_sig")).otherwise(F.col("p_all")).alias("p"),
         )
         per_conv = Window.partitionBy("conversion_kind", "conversion_id")
-        return conv.withColumn("n_total", F.sum("n").over(per_conv)).withColumn(
-            "p_total", F.sum("p").over(per_conv))
+        return self._keep(conv.withColumn("n_total", F.sum("n").over(per_conv)).withColumn(
+            "p_total", F.sum("p").over(per_conv)))
 
     def single_touch(self) -> DataFrame:
         """Ledger rows of the three single-touch models (weight 1)."""

@@ -120,10 +120,10 @@ class CreativeHistory:
     """Replay of all ad snapshots into versions, with per-date step counts."""
 
     def __init__(self, ad_snapshots: DataFrame, ad_checks: DataFrame,
-                 settings: Settings = DEFAULT):
+                 settings: Settings = DEFAULT, keep=lambda df: df):
         self.settings = settings
         spark = ad_snapshots.sparkSession
-        flat = flatten_ads(ad_snapshots)
+        flat = keep(flatten_ads(ad_snapshots))
         app = _appearances(flat)
         candidates = _missing_candidates(app, ad_checks)
         guard = _guard_decisions(spark, flat, app, candidates, settings.snapshot_min_coverage)
@@ -133,6 +133,7 @@ class CreativeHistory:
         )
         self.flat = flat
         self.dates = flat.select("snapshot_date").distinct()
+        self._keep = keep
         self._build(app)
 
     def _build(self, app: DataFrame) -> None:
@@ -171,7 +172,7 @@ class CreativeHistory:
                                               F.lit(s.creative_backfill_date))
                          .otherwise(F.col("opened_on")))
         v = v.withColumn("valid_to", F.coalesce("deleted_on", "next_seen"))
-        self._versions = v
+        self._versions = self._keep(v)
 
     @property
     def versions(self) -> DataFrame:

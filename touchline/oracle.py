@@ -1,10 +1,230 @@
 """Reference SQL (DuckDB dialect) for jobs whose result SQL states exactly.
 
-Each statement reads the landed tables as views named after them and is
-written independently of the Spark code (pair joins where Spark scans), so
-comparing both checks the Spark formulation.
+Each statement reads the landed tables as views named after them. It is
+written the plain way -- dedup windows, a rule-table join, explicit
+touch x conversion pairs -- independently of the Spark formulation (running
+scans, enrichment chains), so comparing the two checks the Spark side.
+The report window is 2025-09-01 .. 2025-12-31 00:00 local, as in the
+default ``Settings``.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+_BASE = r"""
+v AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY visit_id ORDER BY batch_date DESC, ingest_seq) AS rn
+    FROM visit_log) WHERE rn = 1
+),
+links AS (
+  SELECT DISTINCT client_id, param_value AS account_id FROM visitor_params
+  WHERE param_key = 'UserID' AND param_value IS NOT NULL AND param_value <> ''
+    AND client_id IS NOT NULL AND client_id <> ''
+),
+hh AS (
+  SELECT client_id, string_agg(account_id, '|' ORDER BY account_id) AS household_id,
+         count(*)::INT AS account_count
+  FROM links GROUP BY client_id
+),
+members AS (
+  SELECT DISTINCT hh.household_id AS identity, links.account_id
+  FROM links JOIN hh USING (client_id)
+),
+inv AS (
+  SELECT DISTINCT referrer AS identifier FROM account_docs
+  WHERE referrer IS NOT NULL AND referrer <> '000000000000000000000000'
+),
+codes AS (
+  SELECT account_id, regexp_replace(affiliate_settings.ref_code, '^\s+|\s+$', '', 'g') AS code
+  FROM account_docs
+  WHERE affiliate_settings.ref_code IS NOT NULL AND affiliate_settings.ref_code <> ''
+),
+refs AS (
+  SELECT i.identifier, coalesce(c.code, i.identifier) AS ref_label
+  FROM inv i LEFT JOIN codes c ON c.account_id = i.identifier
+  UNION ALL
+  SELECT DISTINCT code, code FROM codes WHERE code NOT IN (SELECT identifier FROM inv)
+),
+vi AS (
+  SELECT v.*, coalesce(hh.household_id, 'h_' || v.user_hash, 'c_' || v.client_id) AS identity,
+         CASE WHEN hh.household_id IS NOT NULL AND hh.account_count > 1 THEN 'mongo_household'
+              WHEN hh.household_id IS NOT NULL THEN 'mongo'
+              WHEN v.user_hash IS NOT NULL THEN 'hash' ELSE 'client_id' END AS identity_source,
+         CASE WHEN regexp_full_match(v.visit_id, '[0-9]+') THEN TRY_CAST(v.visit_id AS DECIMAL(20,0)) END AS num
+  FROM v LEFT JOIN hh USING (client_id)
+),
+firsts AS (
+  SELECT visit_id,
+         first_value(ref_tag) OVER (PARTITION BY coalesce(identity, chr(0) || 'v_' || visit_id)
+                                    ORDER BY visit_time NULLS LAST, num, visit_id) AS first_tag
+  FROM vi
+),
+labelled AS (
+  SELECT vi.*, f.first_tag, l1.ref_label AS last_ref_label, l2.ref_label AS first_ref_label
+  FROM vi JOIN firsts f USING (visit_id)
+  LEFT JOIN refs l1 ON l1.identifier = vi.ref_tag
+  LEFT JOIN refs l2 ON l2.identifier = f.first_tag
+),
+last_rule AS (
+  SELECT visit_id, channel, is_significant, is_paid_direct FROM (
+    SELECT l.visit_id, r.channel, r.is_significant, r.is_paid_direct,
+           row_number() OVER (PARTITION BY l.visit_id ORDER BY r.rule_order) AS rn
+    FROM labelled l JOIN channel_rules r ON
+      (r.ref_known IS NULL OR r.ref_known = (l.last_ref_label IS NOT NULL))
+      AND (r.utm_source IS NULL OR r.utm_source = l.last_utm_source)
+      AND (r.utm_medium IS NULL OR r.utm_medium = l.last_utm_medium)
+      AND (r.platform_type IS NULL OR r.platform_type = l.last_platform_type)
+      AND (r.referrer_domain IS NULL OR r.referrer_domain = l.last_referrer_domain)
+      AND (r.traffic_source IS NULL OR r.traffic_source = l.last_traffic_source)
+  ) WHERE rn = 1
+),
+first_rule AS (
+  SELECT visit_id, channel, is_paid_direct FROM (
+    SELECT l.visit_id, r.channel, r.is_paid_direct,
+           row_number() OVER (PARTITION BY l.visit_id ORDER BY r.rule_order) AS rn
+    FROM labelled l JOIN channel_rules r ON
+      (r.ref_known IS NULL OR r.ref_known = (l.first_ref_label IS NOT NULL))
+      AND (r.utm_source IS NULL OR r.utm_source = l.first_utm_source)
+      AND (r.utm_medium IS NULL OR r.utm_medium = l.first_utm_medium)
+      AND (r.platform_type IS NULL OR r.platform_type = l.first_platform_type)
+      AND (r.referrer_domain IS NULL OR r.referrer_domain = l.first_referrer_domain)
+      AND (r.traffic_source IS NULL OR r.traffic_source = l.first_traffic_source)
+  ) WHERE rn = 1
+),
+classified AS (
+  SELECT l.visit_id, lr.channel AS last_channel, fr.channel AS first_channel,
+         coalesce(lr.is_significant, false) AS is_significant,
+         coalesce(lr.is_paid_direct, false) AS is_paid_direct,
+         coalesce(fr.is_paid_direct, false) AS first_is_paid_direct,
+         l.last_ref_label, l.first_ref_label
+  FROM labelled l LEFT JOIN last_rule lr USING (visit_id) LEFT JOIN first_rule fr USING (visit_id)
+),
+pay AS (
+  SELECT payment_id, "user" AS account_id,
+         coalesce(CAST(amount AS DECIMAL(18,6)), 0::DECIMAL(18,6)) AS amount,
+         coalesce(status, '') AS status, created_at + INTERVAL 3 HOUR AS t
+  FROM payment_docs WHERE created_at IS NOT NULL
+),
+failed AS (
+  SELECT p.payment_id, p.account_id, p.amount, p.t AS created_ts FROM pay p
+  WHERE p.status <> 'approved' AND p.t < TIMESTAMP '2025-12-31 00:00:00'
+    AND NOT EXISTS (SELECT 1 FROM pay a WHERE a.status = 'approved' AND a.account_id = p.account_id
+                    AND a.t > p.t AND a.t <= p.t + INTERVAL 1 HOUR)
+),
+conv AS (
+  SELECT 'payment' AS conversion_kind, p.payment_id AS conversion_id, p.account_id,
+         p.t AS conversion_ts, p.amount, p.status = 'approved' AS is_approved,
+         p.payment_id IN (SELECT payment_id FROM failed) AS is_failed
+  FROM pay p WHERE p.t < TIMESTAMP '2025-12-31 00:00:00'
+  UNION ALL
+  SELECT 'registration', account_id, account_id, created_at + INTERVAL 3 HOUR, 0::DECIMAL(18,6),
+         false, false
+  FROM account_docs
+  WHERE created_at IS NOT NULL AND created_at + INTERVAL 3 HOUR < TIMESTAMP '2025-12-31 00:00:00'
+),
+fan AS (SELECT conv.*, m.identity FROM conv JOIN members m USING (account_id)),
+touches AS (
+  SELECT vi.visit_id, vi.identity, vi.visit_time AS ts, vi.num, c.is_significant AS sig
+  FROM vi JOIN classified c USING (visit_id)
+  WHERE vi.identity IS NOT NULL AND vi.visit_time >= TIMESTAMP '2025-09-01 00:00:00'
+    AND vi.visit_time < TIMESTAMP '2025-12-31 00:00:00'
+),
+pairs AS (
+  SELECT f.*, t.visit_id, t.ts, t.num, t.sig
+  FROM fan f JOIN touches t ON t.identity = f.identity AND t.ts <= f.conversion_ts
+),
+group_sig AS (
+  SELECT conversion_kind, conversion_id, identity, bool_or(sig) AS any_sig
+  FROM pairs GROUP BY ALL
+),
+eligible AS (
+  SELECT p.* FROM pairs p JOIN group_sig g USING (conversion_kind, conversion_id, identity)
+  WHERE p.sig OR NOT g.any_sig
+),
+weighted AS (
+  SELECT e.*,
+         1.0 / count(*) OVER (PARTITION BY conversion_kind, conversion_id) AS linear_weight,
+         pow(2.0, -(epoch(conversion_ts) - epoch(ts)) / 86400.0 / 7.0)
+           / sum(pow(2.0, -(epoch(conversion_ts) - epoch(ts)) / 86400.0 / 7.0))
+             OVER (PARTITION BY conversion_kind, conversion_id) AS time_decay_weight
+  FROM eligible e
+)
+"""
+
+
+def _with(select: str) -> str:
+    return "WITH " + _BASE.strip().rstrip(",") + "\n" + select.strip() + "\n"
+
+
+def _single_touch(order: str) -> str:
+    return _with(f"""
+SELECT conversion_kind, conversion_id, account_id, conversion_ts, visit_id, ts AS visit_ts,
+       amount, is_approved, is_failed
+FROM (SELECT *, row_number() OVER (PARTITION BY conversion_kind, conversion_id ORDER BY {order}) AS rn
+      FROM pairs) WHERE rn = 1
+""")
+
+
+ORACLE_SQL: dict[str, str] = {
+    "sync_device_links": _with("SELECT client_id, account_id FROM links"),
+    "household_ids": _with("SELECT client_id, household_id, account_count FROM hh"),
+    "identity_members": _with("SELECT identity, account_id FROM members"),
+    "build_referrer_dictionary": _with("SELECT identifier, ref_label FROM refs"),
+    "resolve_visitors": _with("SELECT visit_id, identity, identity_source FROM vi"),
+    "classify_channels": _with("SELECT * FROM classified"),
+    "true_failed_payments": _with("SELECT * FROM failed"),
+    "conversions_by_identity": _with(
+        "SELECT conversion_kind, conversion_id, account_id, conversion_ts, identity, amount, "
+        "is_approved, is_failed FROM fan"),
+    "last_click_attribution": _single_touch("ts DESC, num DESC"),
+    "first_touch_attribution": _single_touch("ts, num"),
+    "last_significant_attribution": _single_touch("sig DESC, ts DESC, num DESC"),
+    "eligible_touches": _with(
+        "SELECT conversion_kind, conversion_id, identity, visit_id, ts AS visit_ts, conversion_ts, "
+        "sig AS is_significant FROM eligible"),
+    "linear_attribution": _with(
+        "SELECT conversion_kind, conversion_id, visit_id, linear_weight AS weight, amount, "
+        "linear_weight * amount::DOUBLE AS credited_amount FROM weighted"),
+    "time_decay_attribution": _with(
+        "SELECT conversion_kind, conversion_id, visit_id, time_decay_weight AS weight, amount, "
+        "time_decay_weight * amount::DOUBLE AS credited_amount FROM weighted"),
+    "keyword_cpc": r"""
+WITH k AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY d, nullif(campaign_name, ''), nullif(ad_group_name, ''), nullif(criterion, ''),
+                   CASE WHEN d IS NULL OR nullif(campaign_name, '') IS NULL
+                          OR nullif(ad_group_name, '') IS NULL OR nullif(criterion, '') IS NULL
+                        THEN ingest_seq END
+      ORDER BY report_date DESC, ingest_seq) AS rn
+    FROM (SELECT *, CASE WHEN regexp_full_match(day, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                         THEN TRY_CAST(day AS DATE) END AS d FROM keyword_spend)
+  ) WHERE rn = 1
+), typed AS (
+  SELECT d AS date, nullif(criterion, '') AS criterion,
+         coalesce(CASE WHEN regexp_full_match(clicks, '-?[0-9]+') THEN TRY_CAST(clicks AS INT) END, 0) AS clicks,
+         coalesce(CASE WHEN regexp_full_match(cost, '-?[0-9]+') THEN TRY_CAST(cost AS BIGINT) END, 0) AS micros
+  FROM k
+)
+SELECT date, criterion, sum(clicks)::BIGINT AS clicks,
+       (sum(micros)::DECIMAL(38,0) / 1000000)::DECIMAL(18,6) AS cost,
+       CASE WHEN sum(clicks) <> 0
+            THEN round(sum(micros)::DECIMAL(38,0) / 1000000 / sum(clicks), 4)::DECIMAL(18,4) END AS cpc
+FROM typed WHERE date IS NOT NULL AND date < DATE '2025-12-31' AND criterion IS NOT NULL
+GROUP BY date, criterion
+""",
+    "dq_run_log_summary": r"""
+WITH l AS (SELECT DISTINCT job, line_no, line FROM run_log),
+s AS (SELECT job, max(line_no) AS start_no, arg_max(line, line_no) AS start_line
+      FROM l WHERE contains(line, 'Sync started') GROUP BY job),
+j AS (SELECT DISTINCT job FROM l)
+SELECT j.job,
+       TRY_CAST(TRY_STRPTIME(substr(s.start_line, 1, 19), '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS last_start,
+       count(*) FILTER (WHERE contains(l.line, '[ERROR]')) AS errors,
+       count(*) FILTER (WHERE contains(l.line, '[WARNING]')) AS warnings,
+       CASE WHEN count(*) FILTER (WHERE contains(l.line, '[ERROR]')) > 0 THEN 'error' ELSE 'ok' END AS error_status,
+       CASE WHEN count(*) FILTER (WHERE contains(l.line, '[WARNING]')) > 0 THEN 'warning' ELSE 'ok' END AS warning_status
+FROM j LEFT JOIN s USING (job) JOIN l ON l.job = j.job AND (s.start_no IS NULL OR l.line_no >= s.start_no)
+GROUP BY j.job, s.start_line
+""",
+}

@@ -5,9 +5,11 @@ enriched visit table is built as a single chain -- identity, channels and
 the five dimension levels are lookups against small dimension tables -- so
 the fact table is scanned once and shuffled only where the semantics need it
 (dedup by visit id, first referral tag and journey scans by identity).
-Every stage is a cached property; with ``materialize=True`` the enriched
-visits and the credited mart are checkpointed for jobs that read them many
-times.
+Every stage is a cached property. The stages that later stages read more
+than once (enriched visits, the mart, per-conversion scan results, the
+credited mart) are checkpointed to the session's checkpoint folder, which
+cuts lineage, keeps plans small and lets a lost executor's work be re-read
+instead of recomputed.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from touchline.sources.landed import LandedTables
 
 class Pipeline:
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULT,
-                 materialize: bool = False):
+                 materialize: bool = True):
         self.spark = spark
         self.settings = settings
         self.raw = LandedTables(spark, folder)
@@ -84,7 +86,7 @@ class Pipeline:
     @cached_property
     def creative_history(self) -> creatives.CreativeHistory:
         return creatives.CreativeHistory(self.raw.ad_snapshots, self.raw.ad_checks,
-                                         self.settings)
+                                         self.settings, keep=self._keep)
 
     @cached_property
     def ad_versions(self) -> DataFrame:
@@ -121,7 +123,7 @@ class Pipeline:
     def mart(self) -> DataFrame:
         """In-window visits with journey columns and allocated cost."""
         m = journeys.with_journey(self.enriched, self.settings)
-        return costs.with_visit_cost(m, self.keyword_cpc, self.ad_cpc)
+        return self._keep(costs.with_visit_cost(m, self.keyword_cpc, self.ad_cpc))
 
     # --- costs -------------------------------------------------------------
     @cached_property
@@ -134,10 +136,7 @@ class Pipeline:
 
     @cached_property
     def visit_costs(self) -> DataFrame:
-        v = self.enriched.where(self._in_window()).select(
-            "visit_id", "dt", "is_paid_direct", "last_ad_phrase", "last_banner_id")
-        return costs.with_visit_cost(v, self.keyword_cpc, self.ad_cpc).select(
-            "visit_id", "dt", "ad_cost_per_visit")
+        return self.mart.select("visit_id", "dt", "ad_cost_per_visit")
 
     # --- conversions and attribution ---------------------------------------
     @cached_property
@@ -154,7 +153,8 @@ class Pipeline:
         return attribution.conversions_by_identity(self.conversions, self.members)
 
     def attribution_over(self, mart: DataFrame) -> attribution.Attribution:
-        return attribution.Attribution(mart, self.conversions_by_identity, self.settings)
+        return attribution.Attribution(mart, self.conversions_by_identity, self.settings,
+                                       keep=self._keep)
 
     @cached_property
     def attribution(self) -> attribution.Attribution:
