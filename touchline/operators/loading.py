@@ -173,3 +173,36 @@ def conform(df: DataFrame, target) -> DataFrame:
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return df.select(*cols)
+
+
+def conform_report(stored: DataFrame, target, table_name: str) -> DataFrame:
+    """How a stored table maps onto the current layout, column by column.
+
+    One row per target column: the stored and current types, the action
+    ('kept', 'retyped' or 'added'), the table's rows and how many non-NULL
+    stored values the retyping turned into NULL.
+    """
+    have = {f.name: f.dataType for f in stored.schema.fields}
+    lost = []
+    for f in target.fields:
+        if f.name in have and have[f.name] != f.dataType:
+            old = F.col(f.name)
+            lost.append(F.count_if(old.isNotNull() & old.try_cast(f.dataType).isNull())
+                        .alias(f.name))
+        else:
+            lost.append(F.lit(0).cast("bigint").alias(f.name))
+    counts = stored.agg(F.count("*").alias("_rows"), *lost)
+    rows = []
+    for f in target.fields:
+        stored_type = have[f.name].simpleString() if f.name in have else None
+        action = ("added" if f.name not in have
+                  else "kept" if have[f.name] == f.dataType else "retyped")
+        rows.append(F.struct(F.lit(f.name).alias("column_name"),
+                             F.lit(stored_type).cast("string").alias("stored_type"),
+                             F.lit(f.dataType.simpleString()).alias("current_type"),
+                             F.lit(action).alias("action"),
+                             F.col(f.name).cast("bigint").alias("values_lost")))
+    return counts.select(F.lit(table_name).alias("table_name"), F.col("_rows").alias("rows"),
+                         F.explode(F.array(*rows)).alias("_c")).select(
+        "table_name", "_c.column_name", "_c.stored_type", "_c.current_type", "_c.action",
+        "rows", "_c.values_lost")

@@ -14,6 +14,7 @@ from touchline.config import DEFAULT, Settings
 from touchline.operators import attribution, channels, creatives, identity, journeys
 from touchline.operators import loading, quality, reports
 from touchline.plans.pipeline import Pipeline
+from touchline.streaming import jobs as stream_jobs
 
 
 def _p(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> Pipeline:
@@ -105,7 +106,7 @@ def unique_key_violations(spark: SparkSession, folder: str) -> DataFrame:
 # --- channels and dimensions -------------------------------------------------
 def classify_channels(spark: SparkSession, folder: str) -> DataFrame:
     """Last and first channel per visit."""
-    return _p(spark, folder).enriched.select(*channels.CHANNEL_COLUMNS)
+    return _p(spark, folder).classified.select(*channels.CHANNEL_COLUMNS)
 
 
 def resolve_campaign(spark: SparkSession, folder: str) -> DataFrame:
@@ -262,7 +263,7 @@ def report_by_touch_date(spark: SparkSession, folder: str) -> DataFrame:
 def report_by_event_date(spark: SparkSession, folder: str) -> DataFrame:
     """Credit per single-touch model, conversion day and channel."""
     p = _p(spark, folder)
-    return reports.report_by_event_date(p.single_touch_ledger, p.enriched)
+    return reports.report_by_event_date(p.single_touch_ledger, p.classified)
 
 
 def compare_models(spark: SparkSession, folder: str) -> DataFrame:
@@ -424,3 +425,52 @@ def run_data_quality(spark: SparkSession, folder: str) -> DataFrame:
     """All quality checks as uniform report rows."""
     from touchline.plans.audit import quality_report
     return quality_report(_p(spark, folder)).report
+
+
+# --- streaming ----------------------------------------------------------------
+def stream_visit_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits landed by the streaming job (final state after all input)."""
+    root = stream_jobs.fresh_root(spark, "visit_landing")
+    return stream_jobs.land_visits(spark, folder, root).select(*stream_jobs.LANDING_COLUMNS)
+
+
+def stream_channel_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct visits per day and last channel over the visit stream."""
+    return stream_jobs.channel_visits(spark, folder, stream_jobs.fresh_root(spark, "channels"))
+
+
+def stream_payment_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly payment counts and approved revenue over the payment stream."""
+    return stream_jobs.payment_revenue(spark, folder, stream_jobs.fresh_root(spark, "payments"))
+
+
+def stream_link_discovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily new browser-account links and the running total."""
+    return stream_jobs.link_discovery(spark, folder, stream_jobs.fresh_root(spark, "links"))
+
+
+# --- maintenance and orchestration --------------------------------------------
+def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """How each stored raw table maps onto the current declared layout."""
+    import os
+
+    from touchline.sources.schemas import LANDED
+    out = None
+    for name in ("visit_log", "ad_spend", "keyword_spend", "ad_snapshots"):
+        path = os.path.join(folder, f"{name}.parquet")
+        stored = (spark.read.parquet(path) if os.path.exists(path)
+                  else spark.createDataFrame([], LANDED[name]))
+        part = loading.conform_report(stored, LANDED[name], name)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """One full nightly refresh into a fresh warehouse under the checkpoint folder."""
+    import os
+    import uuid
+
+    from touchline.plans.nightly import nightly_refresh as refresh
+    from touchline.session import checkpoint_dir
+    warehouse = os.path.join(checkpoint_dir(spark), "warehouse", uuid.uuid4().hex)
+    return refresh(spark, folder, warehouse)

@@ -109,12 +109,16 @@ class Pipeline:
     def rules(self) -> list[dict]:
         return channels.load_rules(self.raw.channel_rules)
 
+    @cached_property
+    def classified(self) -> DataFrame:
+        """Every visit with identity, referral labels, channels and flags."""
+        v = identity.with_identity(self.visits, self.households)
+        return self._keep(channels.with_channels(v, self.referrers, self.rules))
+
     @cached_property
     def enriched(self) -> DataFrame:
         """Every visit with identity, channels and the five dimension levels."""
-        v = identity.with_identity(self.visits, self.households)
-        v = channels.with_channels(v, self.referrers, self.rules)
-        v = channels.with_campaign(v, self.campaigns)
+        v = channels.with_campaign(self.classified, self.campaigns)
         v = channels.with_content_phrase(v)
         v = channels.with_creative(v, self.title_history)
         return self._keep(v)
@@ -159,7 +163,7 @@ class Pipeline:
     @cached_property
     def attribution(self) -> attribution.Attribution:
         """Attribution over the narrow touch set (no report columns)."""
-        touches = self.enriched.where(self._in_window()).select(
+        touches = self.classified.where(self._in_window()).select(
             "visit_id", "visit_ts", "identity", "is_significant")
         return self.attribution_over(touches)
 
