@@ -152,6 +152,37 @@ weighted AS (
 """
 
 
+_LEDGER = r"""
+WITH ledger AS (
+  SELECT 'last_click' AS model, * FROM (
+    SELECT *, 1.0 AS weight, row_number() OVER (PARTITION BY conversion_kind, conversion_id
+                                                 ORDER BY ts DESC, num DESC) AS rn FROM pairs)
+  WHERE rn = 1
+  UNION ALL BY NAME
+  SELECT 'first_touch' AS model, * FROM (
+    SELECT *, 1.0 AS weight, row_number() OVER (PARTITION BY conversion_kind, conversion_id
+                                                 ORDER BY ts, num) AS rn FROM pairs)
+  WHERE rn = 1
+  UNION ALL BY NAME
+  SELECT 'last_significant' AS model, * FROM (
+    SELECT *, 1.0 AS weight, row_number() OVER (PARTITION BY conversion_kind, conversion_id
+                                                 ORDER BY sig DESC, ts DESC, num DESC) AS rn
+    FROM pairs)
+  WHERE rn = 1
+  UNION ALL BY NAME
+  SELECT 'linear' AS model, * EXCLUDE (time_decay_weight, linear_weight),
+         linear_weight AS weight FROM weighted
+  UNION ALL BY NAME
+  SELECT 'time_decay' AS model, * EXCLUDE (time_decay_weight, linear_weight),
+         time_decay_weight AS weight FROM weighted
+),
+credited AS (
+  SELECT l.*, c.last_channel AS channel, CAST(l.ts AS DATE) AS dt
+  FROM ledger l JOIN classified c USING (visit_id)
+)
+"""
+
+
 def _with(select: str) -> str:
     return "WITH " + _BASE.strip().rstrip(",") + "\n" + select.strip() + "\n"
 
@@ -165,7 +196,56 @@ FROM (SELECT *, row_number() OVER (PARTITION BY conversion_kind, conversion_id O
 """)
 
 
+def _with_ledger(select: str) -> str:
+    base = _BASE.strip().rstrip(",")
+    ledger = _LEDGER.strip()[len("WITH "):]
+    return "WITH " + base + ",\n" + ledger + "\n" + select.strip() + "\n"
+
+
 ORACLE_SQL: dict[str, str] = {
+    "compare_models": _with_ledger("""
+SELECT channel,
+       coalesce(sum(weight * amount::DOUBLE) FILTER (WHERE model = 'last_click' AND is_approved), 0) AS revenue_last_click,
+       coalesce(sum(weight * amount::DOUBLE) FILTER (WHERE model = 'first_touch' AND is_approved), 0) AS revenue_first_touch,
+       coalesce(sum(weight * amount::DOUBLE) FILTER (WHERE model = 'last_significant' AND is_approved), 0) AS revenue_last_significant,
+       coalesce(sum(weight * amount::DOUBLE) FILTER (WHERE model = 'linear' AND is_approved), 0) AS revenue_linear,
+       coalesce(sum(weight * amount::DOUBLE) FILTER (WHERE model = 'time_decay' AND is_approved), 0) AS revenue_time_decay
+FROM credited GROUP BY channel
+"""),
+    "report_by_touch_date": _with_ledger("""
+SELECT model, dt, channel,
+       coalesce(sum(weight) FILTER (WHERE conversion_kind = 'registration'), 0) AS registrations,
+       coalesce(sum(weight) FILTER (WHERE conversion_kind = 'payment' AND is_approved), 0) AS approved_payments,
+       coalesce(sum(weight * amount::DOUBLE) FILTER (WHERE conversion_kind = 'payment' AND is_approved), 0) AS revenue,
+       coalesce(sum(weight) FILTER (WHERE conversion_kind = 'payment' AND is_failed), 0) AS failed_payments,
+       coalesce(sum(weight * amount::DOUBLE) FILTER (WHERE conversion_kind = 'payment' AND is_failed), 0) AS failed_amount
+FROM credited GROUP BY model, dt, channel
+"""),
+    "revenue_kpis": _with_ledger("""
+SELECT model, channel,
+       coalesce(sum(weight) FILTER (WHERE conversion_kind = 'registration'), 0) AS registrations,
+       coalesce(sum(weight) FILTER (WHERE conversion_kind = 'payment' AND is_approved), 0) AS approved_payments,
+       coalesce(sum(weight * amount::DOUBLE) FILTER (WHERE conversion_kind = 'payment' AND is_approved), 0) AS revenue,
+       coalesce(sum(weight) FILTER (WHERE conversion_kind = 'payment' AND is_failed), 0) AS failed_payments,
+       coalesce(sum(weight * amount::DOUBLE) FILTER (WHERE conversion_kind = 'payment' AND is_failed), 0) AS failed_amount,
+       coalesce(sum(weight * amount::DOUBLE) FILTER (WHERE conversion_kind = 'payment' AND is_approved), 0)
+         / nullif(coalesce(sum(weight) FILTER (WHERE conversion_kind = 'payment' AND is_approved), 0), 0) AS avg_topup
+FROM credited GROUP BY model, channel
+"""),
+    "distinct_user_sparkline": _with("""
+SELECT CAST(visit_time AS DATE) AS dt, false AS is_total,
+       count(DISTINCT coalesce(identity, chr(0) || 'v_' || visit_id)) AS users
+FROM vi WHERE visit_time >= TIMESTAMP '2025-09-01' AND visit_time < TIMESTAMP '2025-12-31'
+GROUP BY 1
+UNION ALL
+SELECT NULL, true, count(DISTINCT coalesce(identity, chr(0) || 'v_' || visit_id))
+FROM vi WHERE visit_time >= TIMESTAMP '2025-09-01' AND visit_time < TIMESTAMP '2025-12-31'
+"""),
+    "multi_identity_accounts": _with("""
+SELECT m.account_id, count(*) AS identities,
+       (SELECT count(DISTINCT client_id) FROM links l WHERE l.account_id = m.account_id) AS browsers
+FROM members m GROUP BY m.account_id HAVING count(*) >= 2
+"""),
     "sync_device_links": _with("SELECT client_id, account_id FROM links"),
     "household_ids": _with("SELECT client_id, household_id, account_count FROM hh"),
     "identity_members": _with("SELECT identity, account_id FROM members"),
