@@ -38,7 +38,7 @@ class Settings:
     links_full_scan_every_days: int = 7
     # Journey scans split each identity's timeline into buckets of this many
     # seconds so one heavy identity never lands in a single task.
-    journey_bucket_seconds: int = 86400
+    journey_bucket_seconds: int = 3600
     # Quality thresholds.
     freshness_ok_days: float = 1.5
     freshness_warn_days: float = 3.0
