@@ -154,7 +154,6 @@ class Attribution:
                  numeric_id(F.col("visit_id")).alias("vnum"),
                  F.col("is_significant").alias("is_sig"), g.alias("g")]
         self.touches = touched.select("identity", "visit_id", *extra)
-        self.touches_wide = touched.select("*", *extra)
         c = fanned.select("identity", F.col("conversion_ts").alias("ts"), F.lit(1).alias("kind"),
                           *_CONV_COLS)
         self.union = self.touches.unionByName(c, allowMissingColumns=True)
@@ -250,7 +249,7 @@ class Attribution:
         return out
 
     def _fractional_touch_credit(self) -> DataFrame:
-        """Touch rows (all mart columns) with linear and time-decay measures.
+        """Per touch (visit_id): linear and time-decay measures.
 
         A touch's share of a conversion is 1/N (linear) or g/P (time decay);
         the sum over the later conversions it is eligible for is a backward
@@ -265,7 +264,7 @@ class Attribution:
             *[(v / F.col("n_total")).alias(f"_lin_{m}") for m, v in vals.items()],
             *[(v / F.col("p_total")).alias(f"_td_{m}") for m, v in vals.items()],
         )
-        u = self.touches_wide.unionByName(conv_rows, allowMissingColumns=True)
+        u = self.touches.unionByName(conv_rows, allowMissingColumns=True)
         is_conv = F.col("kind") == 1
         specs = {}
         for m in ALL_MEASURES:
@@ -285,7 +284,7 @@ class Attribution:
             td = F.when(F.col("is_sig"), F.col(f"_all_td_{m}")).otherwise(F.col(f"_open_td_{m}"))
             cols.append(lin.alias(f"{m}_linear"))
             cols.append((F.col("g") * td).alias(f"{m}_time_decay"))
-        return t.select(*self.mart.columns, *cols)
+        return t.select("visit_id", *cols)
 
     def single_touch_visit_credit(self) -> DataFrame:
         """Per credited visit: the measures of the three single-touch models."""
@@ -304,15 +303,13 @@ class Attribution:
 
         Columns are the mart's plus ``<measure><suffix>`` for the five
         measures and ``conversions_count`` (credited weight of all
-        conversions) of each model; last-click carries no suffix.
+        conversions) of each model; last-click carries no suffix. The scans
+        carry only narrow rows; the credit joins back on the visit id, and
+        both credit tables hold at most one row per visit.
         """
         frac = self._fractional_touch_credit()
-        frac_cols = [f"{m}_{model}" for m in ALL_MEASURES for model in FRACTIONAL]
-        lonely = self.mart.where(F.col("identity").isNull()).select(
-            *self.mart.columns, *[F.lit(0.0).alias(c) for c in frac_cols])
-        both = frac.unionByName(lonely)
         single = self.single_touch_visit_credit()
-        j = both.join(single, "visit_id", "left")
+        j = self.mart.join(frac, "visit_id", "left").join(single, "visit_id", "left")
         cols = []
         for model in MODELS:
             for m in ALL_MEASURES:
