@@ -202,7 +202,106 @@ def _with_ledger(select: str) -> str:
     return "WITH " + base + ",\n" + ledger + "\n" + select.strip() + "\n"
 
 
+def _int(col: str, typ: str) -> str:
+    return f"CASE WHEN regexp_full_match({col}, '-?[0-9]+') THEN TRY_CAST({col} AS {typ}) END"
+
+
+_TEXT = "nullif({c}, '') AS {c}"
+_VISIT_COLUMNS = [
+    ("visit_id", "visit_id"), ("watch_ids", _TEXT), ("visit_time", "visit_time AS visit_ts"),
+    ("dt", "CAST(visit_time AS DATE) AS dt"),
+    ("is_new_user", "SMALLINT"), ("start_url", _TEXT), ("page_views", "INT"),
+    ("visit_duration", "INT"), ("bounce", "SMALLINT"), ("country", _TEXT), ("city", _TEXT),
+    ("client_id", _TEXT), ("user_hash", _TEXT), ("ref_tag", _TEXT),
+] + [(f"{f}_{c}", _TEXT) for f in ("first", "last") for c in (
+    "traffic_source", "referrer_domain", "utm_source", "utm_medium", "utm_campaign",
+    "utm_content", "utm_term", "platform_type", "ad_phrase", "order_id", "order_name",
+    "banner_id", "banner_name")] + [
+    ("browser_language", _TEXT), ("client_time_zone", "SMALLINT"),
+    ("device_category", "SMALLINT"), ("browser", _TEXT), ("cookie_enabled", "SMALLINT"),
+    ("javascript_enabled", "SMALLINT"), ("goals_id", _TEXT), ("batch_date", "batch_date"),
+    ("ingest_seq", "ingest_seq"),
+]
+
+
+def _visit_select() -> str:
+    parts = []
+    for name, how in _VISIT_COLUMNS:
+        if how in ("SMALLINT", "INT"):
+            parts.append(f"{_int(name, how)} AS {name}")
+        elif how == _TEXT:
+            parts.append(_TEXT.format(c=name))
+        else:
+            parts.append(how)
+    return ",\n  ".join(parts)
+
+
+_SPEND_TYPED = """
+SELECT CASE WHEN regexp_full_match(day, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(day AS DATE) END AS date,
+       CASE WHEN regexp_full_match(campaign_id, '[0-9]+') THEN TRY_CAST(campaign_id AS BIGINT) END AS campaign_id,
+       nullif(campaign_name, '') AS campaign_name, nullif(ad_group_name, '') AS ad_group_name,
+       {key_cols},
+       coalesce({imp}, 0) AS impressions, coalesce({clk}, 0) AS clicks,
+       coalesce({mic}, 0) AS cost_micros,
+       (coalesce({mic}, 0)::DECIMAL(38,0) / 1000000)::DECIMAL(18,6) AS cost,
+       report_date, ingest_seq
+FROM {table}
+"""
+
+
+def _spend(table: str, key_cols: str, keys: list[str]) -> str:
+    typed = _SPEND_TYPED.format(key_cols=key_cols, imp=_int("impressions", "INT"),
+                                clk=_int("clicks", "INT"), mic=_int("cost", "BIGINT"),
+                                table=table)
+    null_any = " OR ".join(f"{k} IS NULL" for k in keys)
+    part = ", ".join(keys)
+    return f"""
+WITH t AS ({typed})
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY {part}, CASE WHEN {null_any} THEN ingest_seq END
+                               ORDER BY report_date DESC, ingest_seq) AS rn FROM t)
+WHERE rn = 1
+"""
+
+
+_AD_SPEND = _spend("ad_spend", "nullif(ad_id, '') AS ad_id", ["date", "ad_id"])
+_KW_SPEND = _spend("keyword_spend", "nullif(criterion, '') AS criterion, "
+                   "nullif(criterion_type, '') AS criterion_type",
+                   ["date", "campaign_name", "ad_group_name", "criterion"])
+
 ORACLE_SQL: dict[str, str] = {
+    "load_visits": f"""
+WITH d AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY visit_id ORDER BY batch_date DESC, ingest_seq) AS rn
+    FROM visit_log) WHERE rn = 1)
+SELECT
+  {_visit_select()}
+FROM d
+""",
+    "load_ad_spend": _AD_SPEND,
+    "load_keyword_spend": _KW_SPEND,
+    "ad_cpc": f"""
+WITH s AS ({_AD_SPEND})
+SELECT date, ad_id, sum(clicks)::BIGINT AS clicks, sum(cost)::DECIMAL(18,6) AS cost,
+       CASE WHEN sum(clicks) <> 0 THEN round(sum(cost_micros)::DECIMAL(38,0) / 1000000 / sum(clicks), 4)::DECIMAL(18,4) END AS cpc
+FROM s WHERE date IS NOT NULL AND date < DATE '2025-12-31' AND ad_id IS NOT NULL
+GROUP BY date, ad_id
+""",
+    "sync_campaign_names": f"""
+WITH a AS ({_AD_SPEND}), k AS ({_KW_SPEND}),
+rows AS (SELECT date, campaign_id, campaign_name FROM a UNION ALL
+         SELECT date, campaign_id, campaign_name FROM k),
+days AS (SELECT campaign_id, date, max(campaign_name) AS day_name FROM rows
+         WHERE date IS NOT NULL AND campaign_id IS NOT NULL AND campaign_name IS NOT NULL
+         GROUP BY ALL),
+latest AS (SELECT campaign_id, arg_max(day_name, date) AS campaign_name FROM days GROUP BY 1)
+SELECT l.campaign_id, l.campaign_name,
+       (SELECT min(d.date) FROM days d WHERE d.campaign_id = l.campaign_id
+          AND NOT EXISTS (SELECT 1 FROM days e WHERE e.campaign_id = d.campaign_id
+                          AND e.date >= d.date AND e.day_name <> l.campaign_name)) AS name_since
+FROM latest l
+""",
     "compare_models": _with_ledger("""
 SELECT channel,
        coalesce(sum(weight * amount::DOUBLE) FILTER (WHERE model = 'last_click' AND is_approved), 0) AS revenue_last_click,
@@ -231,6 +330,21 @@ SELECT model, channel,
        coalesce(sum(weight * amount::DOUBLE) FILTER (WHERE conversion_kind = 'payment' AND is_approved), 0)
          / nullif(coalesce(sum(weight) FILTER (WHERE conversion_kind = 'payment' AND is_approved), 0), 0) AS avg_topup
 FROM credited GROUP BY model, channel
+"""),
+    "time_buckets": _with("""
+SELECT grain, period_start, count(*) AS visits,
+       count(DISTINCT coalesce(identity, chr(0) || 'v_' || visit_id)) AS users
+FROM (
+  SELECT 'day' AS grain, d AS period_start, visit_id, identity FROM (
+    SELECT visit_id, identity, CAST(visit_time AS DATE) AS d FROM vi
+    WHERE visit_time >= TIMESTAMP '2025-09-01' AND visit_time < TIMESTAMP '2025-12-31')
+  UNION ALL
+  SELECT 'week', CAST(date_trunc('week', visit_time) AS DATE), visit_id, identity FROM vi
+  WHERE visit_time >= TIMESTAMP '2025-09-01' AND visit_time < TIMESTAMP '2025-12-31'
+  UNION ALL
+  SELECT 'month', CAST(date_trunc('month', visit_time) AS DATE), visit_id, identity FROM vi
+  WHERE visit_time >= TIMESTAMP '2025-09-01' AND visit_time < TIMESTAMP '2025-12-31')
+GROUP BY grain, period_start
 """),
     "distinct_user_sparkline": _with("""
 SELECT CAST(visit_time AS DATE) AS dt, false AS is_total,
