@@ -1,4 +1,4 @@
-"""Writes small hand-built landed tables for tests.
+"""Writes small hand-built landed tables for tests; every row is made up.
 
 Rows are dicts; columns they omit are NULL. Tables not given are absent and
 read as empty.

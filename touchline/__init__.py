@@ -9,7 +9,7 @@ Layout:
 * ``sources``    -- declared schemas and readers for landed tables and files
 * ``functions``  -- reusable column expressions and the skew-safe journey scan
 * ``operators``  -- domain operators, each a DataFrame -> DataFrame function
-* ``plans``      -- compositions: the visit mart pipeline and the batch jobs
+* ``plans``      -- compositions: the visit mart build, batch jobs, nightly refresh
 * ``streaming``  -- Structured Streaming variants of the landing jobs
 """
 

@@ -298,24 +298,27 @@ class Attribution:
                 aggs.append(F.sum(F.when(hit, v)).alias(f"{m}_{model}"))
         return led.groupBy("visit_id").agg(*aggs)
 
-    def credited_mart(self) -> DataFrame:
+    def credited_mart(self, mart: DataFrame | None = None) -> DataFrame:
         """The mart with per-visit credit of every model, zero-filled.
 
         Columns are the mart's plus ``<measure><suffix>`` for the five
         measures and ``conversions_count`` (credited weight of all
-        conversions) of each model; last-click carries no suffix. The scans
+        conversions) of each model; last-click carries no suffix. ``mart``
+        (default: the frame the touches came from) must hold the same
+        in-window visits, with any extra columns. The scans
         carry only narrow rows; the credit joins back on the visit id, and
         both credit tables hold at most one row per visit.
         """
+        mart = self.mart if mart is None else mart
         frac = self._fractional_touch_credit()
         single = self.single_touch_visit_credit()
-        j = self.mart.join(frac, "visit_id", "left").join(single, "visit_id", "left")
+        j = mart.join(frac, "visit_id", "left").join(single, "visit_id", "left")
         cols = []
         for model in MODELS:
             for m in ALL_MEASURES:
                 cols.append(F.coalesce(F.col(f"{m}_{model}"), F.lit(0.0)).alias(
                     f"{m}{SUFFIX[model]}"))
-        return j.select(*self.mart.columns, *cols)
+        return j.select(*mart.columns, *cols)
 
 
 def credit_columns(credited: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ the replay is solved in closed form:
   rows (an ad has at most one row per snapshot date);
 * the truncation guard of a date needs the number of open versions, which
   depends on earlier guard decisions. Spark reduces that to a handful of
-  counts per snapshot date; the driver runs the recurrence over those counts
+  counts per snapshot date; the Spark driver runs the recurrence over those counts
   (one loop step per snapshot date, no ad rows) and the decisions return to
   Spark as a tiny table.
 """

@@ -1 +1 @@
-"""Compositions of operators: the visit-mart pipeline and batch jobs."""
+"""Compositions of operators: the visit mart build, batch jobs and the nightly refresh."""

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from touchline.config import DEFAULT, Settings
 from touchline.operators import attribution, channels, creatives, identity, journeys
 from touchline.operators import loading, quality, reports
-from touchline.plans.pipeline import Pipeline
+from touchline.plans.mart import MartBuild
 from touchline.streaming import jobs as stream_jobs
 
 
-def _p(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> Pipeline:
-    return Pipeline(spark, folder, settings)
+def _p(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> MartBuild:
+    return MartBuild(spark, folder, settings)
 
 
 # --- landing and snapshots ---------------------------------------------------
@@ -368,7 +368,7 @@ def refresh_rollups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # --- data quality -------------------------------------------------------------
-def _mart_checks(p: Pipeline) -> DataFrame:
+def _mart_checks(p: MartBuild) -> DataFrame:
     return p.mart
 
 

@@ -1,15 +1,15 @@
-"""The visit-mart pipeline as one lazily built set of DataFrames.
+"""The visit mart as one lazily built set of DataFrames.
 
-``Pipeline`` wires the operators over one folder of landed tables. The
+``MartBuild`` wires the operators over one folder of landed tables. The
 enriched visit table is built as a single chain -- identity, channels and
 the five dimension levels are lookups against small dimension tables -- so
 the fact table is scanned once and shuffled only where the semantics need it
 (dedup by visit id, first referral tag and journey scans by identity).
 Every stage is a cached property. The stages that later stages read more
 than once (enriched visits, the mart, per-conversion scan results, the
-credited mart) are checkpointed to the session's checkpoint folder, which
-cuts lineage, keeps plans small and lets a lost executor's work be re-read
-instead of recomputed.
+credited mart) are written as Parquet under the session's checkpoint folder
+and read back, which cuts lineage, keeps plans small and lets a lost
+executor's work be re-read instead of recomputed.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from touchline.session import materialize
 from touchline.sources.landed import LandedTables
 
 
-class Pipeline:
+class MartBuild:
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULT,
                  materialize: bool = True):
         self.spark = spark
@@ -171,7 +171,7 @@ class Pipeline:
     def credited(self) -> DataFrame:
         """The visit mart: every in-window visit with its dimensions, journey
         columns, cost and the credit of all five models."""
-        return self._keep(self.attribution_over(self.mart).credited_mart())
+        return self._keep(self.attribution.credited_mart(self.mart))
 
     @cached_property
     def ledger(self) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for jobs whose result SQL states exactly.
+"""Reference SQL (DuckDB dialect) for the jobs whose result plain SQL can state.
 
 Each statement reads the landed tables as views named after them. It is
 written the plain way -- dedup windows, a rule-table join, explicit
@@ -269,8 +269,7 @@ _KW_SPEND = _spend("keyword_spend", "nullif(criterion, '') AS criterion, "
                    "nullif(criterion_type, '') AS criterion_type",
                    ["date", "campaign_name", "ad_group_name", "criterion"])
 
-ORACLE_SQL: dict[str, str] = {
-    "load_visits": f"""
+LOAD_VISITS_SQL = f"""
 WITH d AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY visit_id ORDER BY batch_date DESC, ingest_seq) AS rn
@@ -278,17 +277,21 @@ WITH d AS (
 SELECT
   {_visit_select()}
 FROM d
-""",
-    "load_ad_spend": _AD_SPEND,
-    "load_keyword_spend": _KW_SPEND,
-    "ad_cpc": f"""
+"""
+
+LOAD_AD_SPEND_SQL = _AD_SPEND
+
+LOAD_KEYWORD_SPEND_SQL = _KW_SPEND
+
+AD_CPC_SQL = f"""
 WITH s AS ({_AD_SPEND})
 SELECT date, ad_id, sum(clicks)::BIGINT AS clicks, sum(cost)::DECIMAL(18,6) AS cost,
        CASE WHEN sum(clicks) <> 0 THEN round(sum(cost_micros)::DECIMAL(38,0) / 1000000 / sum(clicks), 4)::DECIMAL(18,4) END AS cpc
 FROM s WHERE date IS NOT NULL AND date < DATE '2025-12-31' AND ad_id IS NOT NULL
 GROUP BY date, ad_id
-""",
-    "sync_campaign_names": f"""
+"""
+
+SYNC_CAMPAIGN_NAMES_SQL = f"""
 WITH a AS ({_AD_SPEND}), k AS ({_KW_SPEND}),
 rows AS (SELECT date, campaign_id, campaign_name FROM a UNION ALL
          SELECT date, campaign_id, campaign_name FROM k),
@@ -301,8 +304,9 @@ SELECT l.campaign_id, l.campaign_name,
           AND NOT EXISTS (SELECT 1 FROM days e WHERE e.campaign_id = d.campaign_id
                           AND e.date >= d.date AND e.day_name <> l.campaign_name)) AS name_since
 FROM latest l
-""",
-    "compare_models": _with_ledger("""
+"""
+
+COMPARE_MODELS_SQL = _with_ledger("""
 SELECT channel,
        coalesce(sum(weight * amount::DOUBLE) FILTER (WHERE model = 'last_click' AND is_approved), 0) AS revenue_last_click,
        coalesce(sum(weight * amount::DOUBLE) FILTER (WHERE model = 'first_touch' AND is_approved), 0) AS revenue_first_touch,
@@ -310,8 +314,9 @@ SELECT channel,
        coalesce(sum(weight * amount::DOUBLE) FILTER (WHERE model = 'linear' AND is_approved), 0) AS revenue_linear,
        coalesce(sum(weight * amount::DOUBLE) FILTER (WHERE model = 'time_decay' AND is_approved), 0) AS revenue_time_decay
 FROM credited GROUP BY channel
-"""),
-    "report_by_touch_date": _with_ledger("""
+""")
+
+REPORT_BY_TOUCH_DATE_SQL = _with_ledger("""
 SELECT model, dt, channel,
        coalesce(sum(weight) FILTER (WHERE conversion_kind = 'registration'), 0) AS registrations,
        coalesce(sum(weight) FILTER (WHERE conversion_kind = 'payment' AND is_approved), 0) AS approved_payments,
@@ -319,8 +324,9 @@ SELECT model, dt, channel,
        coalesce(sum(weight) FILTER (WHERE conversion_kind = 'payment' AND is_failed), 0) AS failed_payments,
        coalesce(sum(weight * amount::DOUBLE) FILTER (WHERE conversion_kind = 'payment' AND is_failed), 0) AS failed_amount
 FROM credited GROUP BY model, dt, channel
-"""),
-    "revenue_kpis": _with_ledger("""
+""")
+
+REVENUE_KPIS_SQL = _with_ledger("""
 SELECT model, channel,
        coalesce(sum(weight) FILTER (WHERE conversion_kind = 'registration'), 0) AS registrations,
        coalesce(sum(weight) FILTER (WHERE conversion_kind = 'payment' AND is_approved), 0) AS approved_payments,
@@ -330,8 +336,9 @@ SELECT model, channel,
        coalesce(sum(weight * amount::DOUBLE) FILTER (WHERE conversion_kind = 'payment' AND is_approved), 0)
          / nullif(coalesce(sum(weight) FILTER (WHERE conversion_kind = 'payment' AND is_approved), 0), 0) AS avg_topup
 FROM credited GROUP BY model, channel
-"""),
-    "time_buckets": _with("""
+""")
+
+TIME_BUCKETS_SQL = _with("""
 SELECT grain, period_start, count(*) AS visits,
        count(DISTINCT coalesce(identity, chr(0) || 'v_' || visit_id)) AS users
 FROM (
@@ -345,8 +352,9 @@ FROM (
   SELECT 'month', CAST(date_trunc('month', visit_time) AS DATE), visit_id, identity FROM vi
   WHERE visit_time >= TIMESTAMP '2025-09-01' AND visit_time < TIMESTAMP '2025-12-31')
 GROUP BY grain, period_start
-"""),
-    "distinct_user_sparkline": _with("""
+""")
+
+DISTINCT_USER_SPARKLINE_SQL = _with("""
 SELECT CAST(visit_time AS DATE) AS dt, false AS is_total,
        count(DISTINCT coalesce(identity, chr(0) || 'v_' || visit_id)) AS users
 FROM vi WHERE visit_time >= TIMESTAMP '2025-09-01' AND visit_time < TIMESTAMP '2025-12-31'
@@ -354,35 +362,51 @@ GROUP BY 1
 UNION ALL
 SELECT NULL, true, count(DISTINCT coalesce(identity, chr(0) || 'v_' || visit_id))
 FROM vi WHERE visit_time >= TIMESTAMP '2025-09-01' AND visit_time < TIMESTAMP '2025-12-31'
-"""),
-    "multi_identity_accounts": _with("""
+""")
+
+MULTI_IDENTITY_ACCOUNTS_SQL = _with("""
 SELECT m.account_id, count(*) AS identities,
        (SELECT count(DISTINCT client_id) FROM links l WHERE l.account_id = m.account_id) AS browsers
 FROM members m GROUP BY m.account_id HAVING count(*) >= 2
-"""),
-    "sync_device_links": _with("SELECT client_id, account_id FROM links"),
-    "household_ids": _with("SELECT client_id, household_id, account_count FROM hh"),
-    "identity_members": _with("SELECT identity, account_id FROM members"),
-    "build_referrer_dictionary": _with("SELECT identifier, ref_label FROM refs"),
-    "resolve_visitors": _with("SELECT visit_id, identity, identity_source FROM vi"),
-    "classify_channels": _with("SELECT * FROM classified"),
-    "true_failed_payments": _with("SELECT * FROM failed"),
-    "conversions_by_identity": _with(
+""")
+
+SYNC_DEVICE_LINKS_SQL = _with("SELECT client_id, account_id FROM links")
+
+HOUSEHOLD_IDS_SQL = _with("SELECT client_id, household_id, account_count FROM hh")
+
+IDENTITY_MEMBERS_SQL = _with("SELECT identity, account_id FROM members")
+
+BUILD_REFERRER_DICTIONARY_SQL = _with("SELECT identifier, ref_label FROM refs")
+
+RESOLVE_VISITORS_SQL = _with("SELECT visit_id, identity, identity_source FROM vi")
+
+CLASSIFY_CHANNELS_SQL = _with("SELECT * FROM classified")
+
+TRUE_FAILED_PAYMENTS_SQL = _with("SELECT * FROM failed")
+
+CONVERSIONS_BY_IDENTITY_SQL = _with(
         "SELECT conversion_kind, conversion_id, account_id, conversion_ts, identity, amount, "
-        "is_approved, is_failed FROM fan"),
-    "last_click_attribution": _single_touch("ts DESC, num DESC"),
-    "first_touch_attribution": _single_touch("ts, num"),
-    "last_significant_attribution": _single_touch("sig DESC, ts DESC, num DESC"),
-    "eligible_touches": _with(
+        "is_approved, is_failed FROM fan")
+
+LAST_CLICK_ATTRIBUTION_SQL = _single_touch("ts DESC, num DESC")
+
+FIRST_TOUCH_ATTRIBUTION_SQL = _single_touch("ts, num")
+
+LAST_SIGNIFICANT_ATTRIBUTION_SQL = _single_touch("sig DESC, ts DESC, num DESC")
+
+ELIGIBLE_TOUCHES_SQL = _with(
         "SELECT conversion_kind, conversion_id, identity, visit_id, ts AS visit_ts, conversion_ts, "
-        "sig AS is_significant FROM eligible"),
-    "linear_attribution": _with(
+        "sig AS is_significant FROM eligible")
+
+LINEAR_ATTRIBUTION_SQL = _with(
         "SELECT conversion_kind, conversion_id, visit_id, linear_weight AS weight, amount, "
-        "linear_weight * amount::DOUBLE AS credited_amount FROM weighted"),
-    "time_decay_attribution": _with(
+        "linear_weight * amount::DOUBLE AS credited_amount FROM weighted")
+
+TIME_DECAY_ATTRIBUTION_SQL = _with(
         "SELECT conversion_kind, conversion_id, visit_id, time_decay_weight AS weight, amount, "
-        "time_decay_weight * amount::DOUBLE AS credited_amount FROM weighted"),
-    "keyword_cpc": r"""
+        "time_decay_weight * amount::DOUBLE AS credited_amount FROM weighted")
+
+KEYWORD_CPC_SQL = r"""
 WITH k AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (
@@ -406,8 +430,9 @@ SELECT date, criterion, sum(clicks)::BIGINT AS clicks,
             THEN round(sum(micros)::DECIMAL(38,0) / 1000000 / sum(clicks), 4)::DECIMAL(18,4) END AS cpc
 FROM typed WHERE date IS NOT NULL AND date < DATE '2025-12-31' AND criterion IS NOT NULL
 GROUP BY date, criterion
-""",
-    "dq_run_log_summary": r"""
+"""
+
+DQ_RUN_LOG_SUMMARY_SQL = r"""
 WITH l AS (SELECT DISTINCT job, line_no, line FROM run_log),
 s AS (SELECT job, max(line_no) AS start_no, arg_max(line, line_no) AS start_line
       FROM l WHERE contains(line, 'Sync started') GROUP BY job),
@@ -420,5 +445,36 @@ SELECT j.job,
        CASE WHEN count(*) FILTER (WHERE contains(l.line, '[WARNING]')) > 0 THEN 'warning' ELSE 'ok' END AS warning_status
 FROM j LEFT JOIN s USING (job) JOIN l ON l.job = j.job AND (s.start_no IS NULL OR l.line_no >= s.start_no)
 GROUP BY j.job, s.start_line
-""",
+"""
+
+# Reference SQL by job name.
+REFERENCE_SQL: dict[str, str] = {
+    "load_visits": LOAD_VISITS_SQL,
+    "load_ad_spend": LOAD_AD_SPEND_SQL,
+    "load_keyword_spend": LOAD_KEYWORD_SPEND_SQL,
+    "ad_cpc": AD_CPC_SQL,
+    "sync_campaign_names": SYNC_CAMPAIGN_NAMES_SQL,
+    "compare_models": COMPARE_MODELS_SQL,
+    "report_by_touch_date": REPORT_BY_TOUCH_DATE_SQL,
+    "revenue_kpis": REVENUE_KPIS_SQL,
+    "time_buckets": TIME_BUCKETS_SQL,
+    "distinct_user_sparkline": DISTINCT_USER_SPARKLINE_SQL,
+    "multi_identity_accounts": MULTI_IDENTITY_ACCOUNTS_SQL,
+    "sync_device_links": SYNC_DEVICE_LINKS_SQL,
+    "household_ids": HOUSEHOLD_IDS_SQL,
+    "identity_members": IDENTITY_MEMBERS_SQL,
+    "build_referrer_dictionary": BUILD_REFERRER_DICTIONARY_SQL,
+    "resolve_visitors": RESOLVE_VISITORS_SQL,
+    "classify_channels": CLASSIFY_CHANNELS_SQL,
+    "true_failed_payments": TRUE_FAILED_PAYMENTS_SQL,
+    "conversions_by_identity": CONVERSIONS_BY_IDENTITY_SQL,
+    "last_click_attribution": LAST_CLICK_ATTRIBUTION_SQL,
+    "first_touch_attribution": FIRST_TOUCH_ATTRIBUTION_SQL,
+    "last_significant_attribution": LAST_SIGNIFICANT_ATTRIBUTION_SQL,
+    "eligible_touches": ELIGIBLE_TOUCHES_SQL,
+    "linear_attribution": LINEAR_ATTRIBUTION_SQL,
+    "time_decay_attribution": TIME_DECAY_ATTRIBUTION_SQL,
+    "keyword_cpc": KEYWORD_CPC_SQL,
+    "dq_run_log_summary": DQ_RUN_LOG_SUMMARY_SQL,
 }
+
