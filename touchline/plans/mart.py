@@ -6,8 +6,8 @@ the five dimension levels are lookups against small dimension tables -- so
 the fact table is scanned once and shuffled only where the semantics need it
 (dedup by visit id, first referral tag and journey scans by identity).
 Every stage is a cached property. The stages that later stages read more
-than once (enriched visits, the mart, per-conversion scan results, the
-credited mart) are written as Parquet under the session's checkpoint folder
+than once (classified and enriched visits, the mart, per-conversion scan
+results) are written as Parquet under the session's checkpoint folder
 and read back, which cuts lineage, keeps plans small and lets a lost
 executor's work be re-read instead of recomputed.
 """
@@ -171,7 +171,7 @@ class MartBuild:
     def credited(self) -> DataFrame:
         """The visit mart: every in-window visit with its dimensions, journey
         columns, cost and the credit of all five models."""
-        return self._keep(self.attribution.credited_mart(self.mart))
+        return self.attribution.credited_mart(self.mart)
 
     @cached_property
     def ledger(self) -> DataFrame:
