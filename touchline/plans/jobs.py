@@ -7,13 +7,20 @@ These are the user-facing entry points; the nightly refresh in
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT, Settings
 from touchline.operators import attribution, channels, creatives, identity, journeys
 from touchline.operators import loading, quality, reports
+from touchline.plans.audit import quality_report
 from touchline.plans.mart import MartBuild
+from touchline.plans.nightly import nightly_refresh as refresh
+from touchline.session import checkpoint_dir
+from touchline.sources.schemas import LANDED
 from touchline.streaming import jobs as stream_jobs
 
 
@@ -423,7 +430,6 @@ def dq_run_log_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_data_quality(spark: SparkSession, folder: str) -> DataFrame:
     """All quality checks as uniform report rows."""
-    from touchline.plans.audit import quality_report
     return quality_report(_p(spark, folder)).report
 
 
@@ -452,9 +458,6 @@ def stream_link_discovery(spark: SparkSession, folder: str) -> DataFrame:
 # --- maintenance and orchestration --------------------------------------------
 def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
     """How each stored raw table maps onto the current declared layout."""
-    import os
-
-    from touchline.sources.schemas import LANDED
     out = None
     for name in ("visit_log", "ad_spend", "keyword_spend", "ad_snapshots"):
         path = os.path.join(folder, f"{name}.parquet")
@@ -467,10 +470,5 @@ def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """One full nightly refresh into a fresh warehouse under the checkpoint folder."""
-    import os
-    import uuid
-
-    from touchline.plans.nightly import nightly_refresh as refresh
-    from touchline.session import checkpoint_dir
     warehouse = os.path.join(checkpoint_dir(spark), "warehouse", uuid.uuid4().hex)
     return refresh(spark, folder, warehouse)
