@@ -447,8 +447,36 @@ FROM j LEFT JOIN s USING (job) JOIN l ON l.job = j.job AND (s.start_no IS NULL O
 GROUP BY j.job, s.start_line
 """
 
+RESOLVE_CONTENT_PHRASE_SQL = _with("""
+SELECT visit_id,
+       coalesce(nullif(last_utm_content, ''), CASE WHEN last_platform_type IN ('Search', 'Context')
+                THEN nullif(last_banner_name, '') END) AS last_content,
+       coalesce(nullif(first_utm_content, ''), CASE WHEN first_platform_type IN ('Search', 'Context')
+                THEN nullif(first_banner_name, '') END) AS first_content,
+       coalesce(nullif(last_utm_term, ''), CASE WHEN last_platform_type IN ('Search', 'Context')
+                THEN nullif(last_ad_phrase, '') END) AS last_phrase,
+       coalesce(nullif(first_utm_term, ''), CASE WHEN first_platform_type IN ('Search', 'Context')
+                THEN nullif(first_ad_phrase, '') END) AS first_phrase
+FROM v
+""")
+COST_PER_VISIT_SQL = _with(f"""
+SELECT vi.visit_id, CAST(vi.visit_time AS DATE) AS dt,
+       CASE WHEN c.is_paid_direct THEN coalesce(kw.cpc, ad.cpc) END::DECIMAL(18,4) AS ad_cost_per_visit
+FROM vi JOIN classified c USING (visit_id)
+LEFT JOIN ({KEYWORD_CPC_SQL}) kw
+  ON kw.date = CAST(vi.visit_time AS DATE)
+ AND kw.criterion = CASE WHEN nullif(vi.last_ad_phrase, '') = 'Autotargeting' THEN '---autotargeting'
+                         ELSE replace(nullif(vi.last_ad_phrase, ''), ' (ad display criteria)', '') END
+LEFT JOIN ({AD_CPC_SQL}) ad
+  ON ad.date = CAST(vi.visit_time AS DATE) AND ad.ad_id = nullif(vi.last_banner_id, '')
+WHERE vi.visit_time >= TIMESTAMP '2025-09-01 00:00:00'
+  AND vi.visit_time < TIMESTAMP '2025-12-31 00:00:00'
+""")
+
 # Reference SQL by job name.
 REFERENCE_SQL: dict[str, str] = {
+    "resolve_content_phrase": RESOLVE_CONTENT_PHRASE_SQL,
+    "cost_per_visit": COST_PER_VISIT_SQL,
     "load_visits": LOAD_VISITS_SQL,
     "load_ad_spend": LOAD_AD_SPEND_SQL,
     "load_keyword_spend": LOAD_KEYWORD_SPEND_SQL,
