@@ -473,8 +473,28 @@ WHERE vi.visit_time >= TIMESTAMP '2025-09-01 00:00:00'
   AND vi.visit_time < TIMESTAMP '2025-12-31 00:00:00'
 """)
 
+_DIM = ("SELECT CAST(campaign_id AS VARCHAR) AS cid, campaign_name || ' (' || campaign_id || ')' AS lbl "
+        f"FROM ({SYNC_CAMPAIGN_NAMES_SQL})")
+RESOLVE_CAMPAIGN_SQL = _with(f"""
+SELECT l.visit_id,
+       coalesce(nullif(l.last_ref_label, ''),
+                CASE WHEN c.is_paid_direct THEN coalesce(last_o.lbl, last_t.lbl, nullif(l.last_utm_campaign, ''),
+                                                 nullif(l.last_order_name, ''))
+                     ELSE nullif(l.last_utm_campaign, '') END) AS last_campaign,
+       coalesce(nullif(l.first_ref_label, ''),
+                CASE WHEN c.first_is_paid_direct THEN coalesce(first_o.lbl, first_t.lbl, nullif(l.first_utm_campaign, ''),
+                                                 nullif(l.first_order_name, ''))
+                     ELSE nullif(l.first_utm_campaign, '') END) AS first_campaign
+FROM labelled l JOIN classified c USING (visit_id)
+LEFT JOIN ({_DIM}) last_o ON last_o.cid = nullif(l.last_order_id, '')
+LEFT JOIN ({_DIM}) last_t ON last_t.cid = nullif(regexp_extract(l.last_utm_campaign, '_([0-9]+)$', 1), '')
+LEFT JOIN ({_DIM}) first_o ON first_o.cid = nullif(l.first_order_id, '')
+LEFT JOIN ({_DIM}) first_t ON first_t.cid = nullif(regexp_extract(l.first_utm_campaign, '_([0-9]+)$', 1), '')
+""")
+
 # Reference SQL by job name.
 REFERENCE_SQL: dict[str, str] = {
+    "resolve_campaign": RESOLVE_CAMPAIGN_SQL,
     "resolve_content_phrase": RESOLVE_CONTENT_PHRASE_SQL,
     "cost_per_visit": COST_PER_VISIT_SQL,
     "load_visits": LOAD_VISITS_SQL,
