@@ -492,8 +492,29 @@ LEFT JOIN ({_DIM}) first_o ON first_o.cid = nullif(l.first_order_id, '')
 LEFT JOIN ({_DIM}) first_t ON first_t.cid = nullif(regexp_extract(l.first_utm_campaign, '_([0-9]+)$', 1), '')
 """)
 
+TRAFFIC_KPIS_SQL = _with(f"""
+SELECT dt, last_channel, count(*) AS visits,
+       count(DISTINCT ukey) AS users, sum(is_new)::BIGINT AS new_users,
+       avg(dur) AS mean_duration, avg(pv) AS page_depth,
+       sum(b)::DOUBLE / nullif(count(b), 0) AS bounce_rate
+FROM (
+  SELECT CAST(vi.visit_time AS DATE) AS dt, c.last_channel,
+         coalesce(vi.identity, chr(0) || 'v_' || vi.visit_id) AS ukey,
+         CASE WHEN row_number() OVER (PARTITION BY coalesce(vi.identity, chr(0) || 'v_' || vi.visit_id)
+                                      ORDER BY vi.visit_time, vi.num, vi.visit_id) = 1
+              THEN 1 ELSE 0 END AS is_new,
+         {_int("vi.visit_duration", "INT")} AS dur,
+         {_int("vi.page_views", "INT")} AS pv,
+         {_int("vi.bounce", "SMALLINT")} AS b
+  FROM vi JOIN classified c USING (visit_id)
+  WHERE vi.visit_time >= TIMESTAMP '2025-09-01 00:00:00'
+    AND vi.visit_time < TIMESTAMP '2025-12-31 00:00:00')
+GROUP BY dt, last_channel
+""")
+
 # Reference SQL by job name.
 REFERENCE_SQL: dict[str, str] = {
+    "traffic_kpis": TRAFFIC_KPIS_SQL,
     "resolve_campaign": RESOLVE_CAMPAIGN_SQL,
     "resolve_content_phrase": RESOLVE_CONTENT_PHRASE_SQL,
     "cost_per_visit": COST_PER_VISIT_SQL,
