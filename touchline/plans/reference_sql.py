@@ -512,8 +512,77 @@ FROM (
 GROUP BY dt, last_channel
 """)
 
+UNIQUE_KEY_VIOLATIONS_SQL = """
+SELECT 'visit_log' AS table_name, visit_id AS key_value, count(*) AS rows FROM visit_log
+WHERE visit_id IS NOT NULL GROUP BY visit_id HAVING count(*) > 1
+UNION ALL
+SELECT 'payment_docs', payment_id, count(*) FROM payment_docs
+WHERE payment_id IS NOT NULL GROUP BY payment_id HAVING count(*) > 1
+UNION ALL
+SELECT 'account_docs', account_id, count(*) FROM account_docs
+WHERE account_id IS NOT NULL GROUP BY account_id HAVING count(*) > 1
+UNION ALL
+SELECT 'ad_spend', day || '|' || ad_id, count(*) FROM ad_spend
+WHERE day IS NOT NULL AND ad_id IS NOT NULL GROUP BY day, ad_id HAVING count(*) > 1
+UNION ALL
+SELECT 'keyword_spend', day || '|' || campaign_name || '|' || ad_group_name || '|' || criterion, count(*)
+FROM keyword_spend
+WHERE day IS NOT NULL AND campaign_name IS NOT NULL AND ad_group_name IS NOT NULL AND criterion IS NOT NULL
+GROUP BY day, campaign_name, ad_group_name, criterion HAVING count(*) > 1
+UNION ALL
+SELECT 'ad_snapshots', strftime(snapshot_date, '%Y-%m-%d') || '|' || CAST(ad_id AS VARCHAR), count(*)
+FROM ad_snapshots WHERE snapshot_date IS NOT NULL AND ad_id IS NOT NULL
+GROUP BY snapshot_date, ad_id HAVING count(*) > 1
+"""
+HIGH_WATER_MARKS_SQL = f"""
+SELECT 'visits' AS table_name,
+       coalesce((SELECT max(dt) FROM ({LOAD_VISITS_SQL})), DATE '2025-12-31' - 360) AS mark
+UNION ALL
+SELECT 'ad_spend', coalesce((SELECT max(date) FROM ({LOAD_AD_SPEND_SQL})), DATE '2025-01-01')
+UNION ALL
+SELECT 'keyword_spend', coalesce((SELECT max(date) FROM ({LOAD_KEYWORD_SPEND_SQL})), DATE '2025-01-01')
+"""
+MASK_INCOMPATIBLE_METRICS_SQL = _with(f"""
+SELECT c.last_channel, count(*) AS visits, bool_or(c.is_paid_direct) AS has_spend,
+       CASE WHEN bool_or(c.is_paid_direct)
+            THEN sum(coalesce(k.ad_cost_per_visit, 0))::DECIMAL(18,4) END AS cost,
+       CASE WHEN bool_or(c.is_paid_direct)
+            THEN sum(coalesce(k.ad_cost_per_visit, 0))::DOUBLE / count(*) END AS cost_per_visit
+FROM ({COST_PER_VISIT_SQL}) k JOIN classified c USING (visit_id)
+GROUP BY c.last_channel
+""")
+PERIOD_OVER_PERIOD_SQL = _with_ledger("""
+SELECT kpi, cur AS current, prev AS previous, cur - prev AS change,
+       (cur - prev) / nullif(prev, 0) AS pct_change,
+       CASE WHEN cur > prev THEN 'up' WHEN cur < prev THEN 'down' ELSE 'flat' END AS direction
+FROM (
+  SELECT 'visits' AS kpi,
+         count(*) FILTER (WHERE visit_time >= TIMESTAMP '2025-12-01')::DOUBLE AS cur,
+         count(*) FILTER (WHERE visit_time >= TIMESTAMP '2025-11-01'
+                            AND visit_time < TIMESTAMP '2025-12-01')::DOUBLE AS prev
+  FROM vi WHERE visit_time >= TIMESTAMP '2025-09-01' AND visit_time < TIMESTAMP '2025-12-31'
+  UNION ALL
+  SELECT 'users',
+         count(DISTINCT coalesce(identity, chr(0) || 'v_' || visit_id))
+           FILTER (WHERE visit_time >= TIMESTAMP '2025-12-01')::DOUBLE,
+         count(DISTINCT coalesce(identity, chr(0) || 'v_' || visit_id))
+           FILTER (WHERE visit_time >= TIMESTAMP '2025-11-01' AND visit_time < TIMESTAMP '2025-12-01')::DOUBLE
+  FROM vi WHERE visit_time >= TIMESTAMP '2025-09-01' AND visit_time < TIMESTAMP '2025-12-31'
+  UNION ALL
+  SELECT 'revenue',
+         coalesce(sum(amount::DOUBLE) FILTER (WHERE ts >= TIMESTAMP '2025-12-01'
+                                               AND ts < TIMESTAMP '2025-12-31'), 0),
+         coalesce(sum(amount::DOUBLE) FILTER (WHERE ts >= TIMESTAMP '2025-11-01'
+                                               AND ts < TIMESTAMP '2025-12-01'), 0)
+  FROM credited WHERE model = 'last_click' AND conversion_kind = 'payment' AND is_approved)
+""")
+
 # Reference SQL by job name.
 REFERENCE_SQL: dict[str, str] = {
+    "unique_key_violations": UNIQUE_KEY_VIOLATIONS_SQL,
+    "high_water_marks": HIGH_WATER_MARKS_SQL,
+    "mask_incompatible_metrics": MASK_INCOMPATIBLE_METRICS_SQL,
+    "period_over_period": PERIOD_OVER_PERIOD_SQL,
     "traffic_kpis": TRAFFIC_KPIS_SQL,
     "resolve_campaign": RESOLVE_CAMPAIGN_SQL,
     "resolve_content_phrase": RESOLVE_CONTENT_PHRASE_SQL,
