@@ -120,7 +120,9 @@ def conversion_funnel(credited: DataFrame) -> DataFrame:
         "channel", "_c.*").groupBy("model", "channel").agg(
         F.sum("registrations").alias("registrations"), F.sum("payments").alias("payments"),
         F.sum("conversions").alias("_credited"))
-    out = credit.join(users, "channel", "left").where(
+    # A NULL channel is a group of its own, so match it null-safely.
+    users = users.withColumnRenamed("channel", "_channel")
+    out = credit.join(users, credit.channel.eqNullSafe(users._channel), "left").where(
         (F.col("users") > 0) | (F.col("_credited") > 0))
     return out.select(
         "model", "channel", F.coalesce("users", F.lit(0)).cast("bigint").alias("users"),

@@ -577,8 +577,101 @@ FROM (
   FROM credited WHERE model = 'last_click' AND conversion_kind = 'payment' AND is_approved)
 """)
 
+SNAPSHOT_ACCOUNTS_SQL = """
+SELECT account_id, created_at AS created_utc, created_at + INTERVAL 3 HOUR AS created_ts,
+       coalesce(platform, '') AS platform
+FROM account_docs
+"""
+SNAPSHOT_PAYMENTS_SQL = """
+SELECT payment_id, coalesce("user", '') AS account_id,
+       coalesce(CAST(amount AS DECIMAL(18,6)), 0::DECIMAL(18,6)) AS amount,
+       coalesce(status, '') AS status, coalesce(provider, '') AS provider,
+       created_at AS created_utc, created_at + INTERVAL 3 HOUR AS created_ts
+FROM payment_docs
+"""
+REPORT_BY_EVENT_DATE_SQL = _with_ledger("""
+SELECT model, CAST(conversion_ts AS DATE) AS dt, channel,
+       coalesce(sum(weight) FILTER (WHERE conversion_kind = 'registration'), 0) AS registrations,
+       coalesce(sum(weight) FILTER (WHERE conversion_kind = 'payment' AND is_approved), 0) AS approved_payments,
+       coalesce(sum(weight * amount::DOUBLE) FILTER (WHERE conversion_kind = 'payment' AND is_approved), 0) AS revenue,
+       coalesce(sum(weight) FILTER (WHERE conversion_kind = 'payment' AND is_failed), 0) AS failed_payments,
+       coalesce(sum(weight * amount::DOUBLE) FILTER (WHERE conversion_kind = 'payment' AND is_failed), 0) AS failed_amount
+FROM credited WHERE model IN ('last_click', 'first_touch', 'last_significant')
+GROUP BY model, CAST(conversion_ts AS DATE), channel
+""")
+CONVERSION_FUNNEL_SQL = _with_ledger("""
+SELECT m.model, u.channel, u.users,
+       coalesce(r.registrations, 0) AS registrations, coalesce(r.payments, 0) AS payments,
+       coalesce(r.registrations, 0) / nullif(u.users, 0) AS user_to_reg,
+       coalesce(r.payments, 0) / nullif(coalesce(r.registrations, 0), 0) AS reg_to_pay,
+       coalesce(r.payments, 0) / nullif(u.users, 0) AS user_to_pay
+FROM (SELECT c.last_channel AS channel,
+             count(DISTINCT coalesce(vi.identity, chr(0) || 'v_' || vi.visit_id)) AS users
+      FROM vi JOIN classified c USING (visit_id)
+      WHERE vi.visit_time >= TIMESTAMP '2025-09-01' AND vi.visit_time < TIMESTAMP '2025-12-31'
+      GROUP BY 1) u
+JOIN (SELECT unnest(['last_click', 'first_touch', 'last_significant', 'linear', 'time_decay'])
+             AS model) m ON true
+LEFT JOIN (SELECT model, channel,
+                  sum(weight) FILTER (WHERE conversion_kind = 'registration') AS registrations,
+                  sum(weight) FILTER (WHERE conversion_kind = 'payment' AND is_approved) AS payments
+           FROM credited GROUP BY model, channel) r
+  ON r.model = m.model AND r.channel IS NOT DISTINCT FROM u.channel
+""")
+AD_EFFICIENCY_SQL = _with_ledger(f"""
+SELECT ad_id, coalesce(impressions, 0) AS impressions, coalesce(clicks, 0) AS clicks,
+       coalesce(spend, 0)::DECIMAL(18,6) AS spend, coalesce(revenue, 0)::DECIMAL(18,6) AS revenue,
+       coalesce(revenue, 0)::DOUBLE / nullif(coalesce(spend, 0)::DOUBLE, 0) AS roas,
+       coalesce(spend, 0)::DOUBLE / nullif(coalesce(revenue, 0)::DOUBLE, 0) AS drr,
+       coalesce(clicks, 0)::DOUBLE / nullif(coalesce(impressions, 0), 0) AS ctr,
+       coalesce(spend, 0)::DOUBLE / nullif(coalesce(clicks, 0), 0) AS cpc,
+       coalesce(spend, 0)::DOUBLE * 1000 / nullif(coalesce(impressions, 0), 0) AS cpm,
+       (coalesce(revenue, 0) - coalesce(spend, 0))::DOUBLE / nullif(coalesce(spend, 0)::DOUBLE, 0) AS efficiency
+FROM (SELECT ad_id, sum(impressions)::BIGINT AS impressions, sum(clicks)::BIGINT AS clicks,
+             sum(cost) AS spend
+      FROM ({LOAD_AD_SPEND_SQL})
+      WHERE date >= DATE '2025-09-01' AND date < DATE '2025-12-31' AND ad_id IS NOT NULL
+      GROUP BY ad_id) s
+FULL JOIN (SELECT ad_id, sum(amount) AS revenue FROM (
+             SELECT CASE WHEN c.is_paid_direct AND nullif(v.last_banner_id, '') <> '0'
+                         THEN nullif(v.last_banner_id, '') END AS ad_id, l.amount
+             FROM credited l JOIN classified c USING (visit_id) JOIN v USING (visit_id)
+             WHERE l.model = 'last_click' AND l.conversion_kind = 'payment' AND l.is_approved)
+           WHERE ad_id IS NOT NULL GROUP BY ad_id) r USING (ad_id)
+""")
+DQ_FRESHNESS_SQL = _with("""
+SELECT CASE WHEN max(visit_time) IS NULL THEN 'error'
+            WHEN (epoch(TIMESTAMP '2025-12-31 02:00:00') - epoch(max(visit_time))) / 86400.0 <= 1.5 THEN 'ok'
+            WHEN (epoch(TIMESTAMP '2025-12-31 02:00:00') - epoch(max(visit_time))) / 86400.0 <= 3 THEN 'warning'
+            ELSE 'error' END AS status,
+       max(visit_time) AS last_ts,
+       (epoch(TIMESTAMP '2025-12-31 02:00:00') - epoch(max(visit_time))) / 86400.0 AS age_days
+FROM vi WHERE visit_time >= TIMESTAMP '2025-09-01' AND visit_time < TIMESTAMP '2025-12-31'
+""")
+DQ_DATE_GAPS_SQL = _with("""
+SELECT * FROM (
+  SELECT gap_start, gap_end, missing_days, 'warning' AS status FROM (
+    SELECT lag(d) OVER (ORDER BY d) AS gap_start, d AS gap_end,
+           (d - lag(d) OVER (ORDER BY d) - 1)::INT AS missing_days
+    FROM (SELECT DISTINCT CAST(visit_time AS DATE) AS d FROM vi
+          WHERE visit_time >= TIMESTAMP '2025-09-01' AND visit_time < TIMESTAMP '2025-12-31'))
+  WHERE missing_days > 0 ORDER BY missing_days DESC, gap_start LIMIT 3)
+UNION ALL
+SELECT NULL, NULL, 0, 'ok' WHERE NOT EXISTS (
+  SELECT 1 FROM (SELECT d - lag(d) OVER (ORDER BY d) AS g FROM (
+    SELECT DISTINCT CAST(visit_time AS DATE) AS d FROM vi
+    WHERE visit_time >= TIMESTAMP '2025-09-01' AND visit_time < TIMESTAMP '2025-12-31')) WHERE g > 1)
+""")
+
 # Reference SQL by job name.
 REFERENCE_SQL: dict[str, str] = {
+    "snapshot_accounts": SNAPSHOT_ACCOUNTS_SQL,
+    "snapshot_payments": SNAPSHOT_PAYMENTS_SQL,
+    "report_by_event_date": REPORT_BY_EVENT_DATE_SQL,
+    "conversion_funnel": CONVERSION_FUNNEL_SQL,
+    "ad_efficiency": AD_EFFICIENCY_SQL,
+    "dq_freshness": DQ_FRESHNESS_SQL,
+    "dq_date_gaps": DQ_DATE_GAPS_SQL,
     "unique_key_violations": UNIQUE_KEY_VIOLATIONS_SQL,
     "high_water_marks": HIGH_WATER_MARKS_SQL,
     "mask_incompatible_metrics": MASK_INCOMPATIBLE_METRICS_SQL,
