@@ -600,23 +600,23 @@ FROM credited WHERE model IN ('last_click', 'first_touch', 'last_significant')
 GROUP BY model, CAST(conversion_ts AS DATE), channel
 """)
 CONVERSION_FUNNEL_SQL = _with_ledger("""
-SELECT m.model, u.channel, u.users,
+SELECT u.model, u.channel, u.users,
        coalesce(r.registrations, 0) AS registrations, coalesce(r.payments, 0) AS payments,
        coalesce(r.registrations, 0) / nullif(u.users, 0) AS user_to_reg,
        coalesce(r.payments, 0) / nullif(coalesce(r.registrations, 0), 0) AS reg_to_pay,
        coalesce(r.payments, 0) / nullif(u.users, 0) AS user_to_pay
-FROM (SELECT c.last_channel AS channel,
-             count(DISTINCT coalesce(vi.identity, chr(0) || 'v_' || vi.visit_id)) AS users
-      FROM vi JOIN classified c USING (visit_id)
-      WHERE vi.visit_time >= TIMESTAMP '2025-09-01' AND vi.visit_time < TIMESTAMP '2025-12-31'
-      GROUP BY 1) u
-JOIN (SELECT unnest(['last_click', 'first_touch', 'last_significant', 'linear', 'time_decay'])
-             AS model) m ON true
+FROM (SELECT unnest(['last_click', 'first_touch', 'last_significant', 'linear', 'time_decay'])
+             AS model, channel, users
+      FROM (SELECT c.last_channel AS channel,
+                   count(DISTINCT coalesce(vi.identity, chr(0) || 'v_' || vi.visit_id)) AS users
+            FROM vi JOIN classified c USING (visit_id)
+            WHERE vi.visit_time >= TIMESTAMP '2025-09-01' AND vi.visit_time < TIMESTAMP '2025-12-31'
+            GROUP BY 1)) u
 LEFT JOIN (SELECT model, channel,
                   sum(weight) FILTER (WHERE conversion_kind = 'registration') AS registrations,
                   sum(weight) FILTER (WHERE conversion_kind = 'payment' AND is_approved) AS payments
            FROM credited GROUP BY model, channel) r
-  ON r.model = m.model AND r.channel IS NOT DISTINCT FROM u.channel
+  ON r.model = u.model AND r.channel IS NOT DISTINCT FROM u.channel
 """)
 AD_EFFICIENCY_SQL = _with_ledger(f"""
 SELECT ad_id, coalesce(impressions, 0) AS impressions, coalesce(clicks, 0) AS clicks,
@@ -663,8 +663,41 @@ SELECT NULL, NULL, 0, 'ok' WHERE NOT EXISTS (
     WHERE visit_time >= TIMESTAMP '2025-09-01' AND visit_time < TIMESTAMP '2025-12-31')) WHERE g > 1)
 """)
 
+UTM_DRILLDOWN_SQL = _with_ledger(f"""
+SELECT (4 - (grouping(last_channel) + grouping(last_campaign) + grouping(last_content)
+             + grouping(last_phrase)))::INT AS level,
+       last_channel, last_campaign, last_content, last_phrase,
+       count(*) AS visits, coalesce(sum(rev), 0) AS revenue
+FROM (
+  SELECT c.last_channel, rc.last_campaign, cp.last_content, cp.last_phrase,
+         (SELECT sum(l.amount::DOUBLE) FROM credited l
+          WHERE l.visit_id = vi.visit_id AND l.model = 'last_click'
+            AND l.conversion_kind = 'payment' AND l.is_approved) AS rev
+  FROM vi JOIN classified c USING (visit_id)
+  JOIN ({RESOLVE_CAMPAIGN_SQL}) rc USING (visit_id)
+  JOIN ({RESOLVE_CONTENT_PHRASE_SQL}) cp USING (visit_id)
+  WHERE vi.visit_time >= TIMESTAMP '2025-09-01' AND vi.visit_time < TIMESTAMP '2025-12-31')
+GROUP BY ROLLUP (last_channel, last_campaign, last_content, last_phrase)
+""")
+DQ_COST_RECONCILIATION_SQL = f"""
+WITH s AS (SELECT min(date) AS lo, max(date) AS hi, sum(cost) AS spend
+           FROM ({LOAD_AD_SPEND_SQL}) WHERE date IS NOT NULL),
+a AS (SELECT coalesce(sum(k.ad_cost_per_visit), 0) AS allocated
+      FROM ({COST_PER_VISIT_SQL}) k JOIN s ON k.dt BETWEEN s.lo AND s.hi)
+SELECT CASE WHEN coalesce(spend, 0) <= 0 THEN 'warning'
+            WHEN (spend - allocated)::DOUBLE / spend::DOUBLE <= 0.10 THEN 'ok'
+            WHEN (spend - allocated)::DOUBLE / spend::DOUBLE <= 0.25 THEN 'warning'
+            ELSE 'error' END AS status,
+       spend::DECIMAL(18,6) AS spend, allocated::DECIMAL(18,6) AS allocated,
+       CASE WHEN spend > 0 THEN (spend - allocated)::DOUBLE / spend::DOUBLE END AS diff,
+       CASE WHEN spend > 0 THEN allocated::DOUBLE / spend::DOUBLE END AS coverage
+FROM (SELECT spend, (SELECT allocated FROM a) AS allocated FROM s)
+"""
+
 # Reference SQL by job name.
 REFERENCE_SQL: dict[str, str] = {
+    "utm_drilldown": UTM_DRILLDOWN_SQL,
+    "dq_cost_reconciliation": DQ_COST_RECONCILIATION_SQL,
     "snapshot_accounts": SNAPSHOT_ACCOUNTS_SQL,
     "snapshot_payments": SNAPSHOT_PAYMENTS_SQL,
     "report_by_event_date": REPORT_BY_EVENT_DATE_SQL,
