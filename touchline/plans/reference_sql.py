@@ -694,8 +694,66 @@ SELECT CASE WHEN coalesce(spend, 0) <= 0 THEN 'warning'
 FROM (SELECT spend, (SELECT allocated FROM a) AS allocated FROM s)
 """
 
+DQ_DUPLICATES_SQL = f"""
+SELECT check_name, CASE WHEN value > 0 THEN 'error' ELSE 'ok' END AS status, value::BIGINT AS value
+FROM (
+  SELECT 'visits' AS check_name, count(*) - count(DISTINCT visit_id) AS value FROM ({LOAD_VISITS_SQL})
+  UNION ALL
+  SELECT 'payments_accounts',
+         (SELECT count(*) - count(DISTINCT payment_id) FROM payment_docs)
+         + (SELECT count(*) - count(DISTINCT account_id) FROM account_docs)
+  UNION ALL
+  SELECT 'mart', count(*) - count(DISTINCT visit_id) FROM ({LOAD_VISITS_SQL})
+  WHERE visit_ts >= TIMESTAMP '2025-09-01' AND visit_ts < TIMESTAMP '2025-12-31')
+"""
+DQ_ROW_COUNT_DROP_SQL = f"""
+WITH cur AS (
+  SELECT 'rows_raw_visits' AS metric, count(*) AS current FROM ({LOAD_VISITS_SQL})
+  UNION ALL
+  SELECT 'rows_accounts_payments',
+         (SELECT count(*) FROM account_docs) + (SELECT count(*) FROM payment_docs)
+  UNION ALL
+  SELECT 'rows_mart', count(*) FROM ({LOAD_VISITS_SQL})
+  WHERE visit_ts >= TIMESTAMP '2025-09-01' AND visit_ts < TIMESTAMP '2025-12-31'),
+prior AS (SELECT metric, arg_max(value, run_ts) AS prior FROM quality_history GROUP BY metric)
+SELECT cur.metric AS check_name, CASE WHEN current < prior THEN 'error' ELSE 'ok' END AS status,
+       current::BIGINT AS current, prior::DOUBLE AS prior
+FROM cur LEFT JOIN prior USING (metric)
+"""
+UNIT_COSTS_SQL = _with_ledger(f"""
+SELECT last_campaign, cost, visits, users, new_users, registrations, payments,
+       cost::DOUBLE / nullif(visits, 0) AS cost_per_visit,
+       cost::DOUBLE / nullif(registrations, 0) AS cost_per_registration,
+       cost::DOUBLE / nullif(payments, 0) AS cost_per_payment,
+       cost::DOUBLE / nullif(users, 0) AS cost_per_user,
+       cost::DOUBLE / nullif(new_users, 0) AS cost_per_new_user
+FROM (
+  SELECT rc.last_campaign, sum(coalesce(k.ad_cost_per_visit, 0))::DECIMAL(18,4) AS cost,
+         count(*) AS visits, count(DISTINCT w.ukey) AS users, sum(w.is_new)::BIGINT AS new_users,
+         coalesce(sum((SELECT count(*) FROM credited l WHERE l.visit_id = w.visit_id
+                       AND l.model = 'last_click' AND l.conversion_kind = 'registration')), 0)::DOUBLE
+           AS registrations,
+         coalesce(sum((SELECT count(*) FROM credited l WHERE l.visit_id = w.visit_id
+                       AND l.model = 'last_click' AND l.conversion_kind = 'payment'
+                       AND l.is_approved)), 0)::DOUBLE AS payments
+  FROM (SELECT vi.visit_id, coalesce(vi.identity, chr(0) || 'v_' || vi.visit_id) AS ukey,
+               CASE WHEN row_number() OVER (PARTITION BY coalesce(vi.identity, chr(0) || 'v_' || vi.visit_id)
+                                            ORDER BY vi.visit_time, vi.num, vi.visit_id) = 1
+                    THEN 1 ELSE 0 END AS is_new
+        FROM vi WHERE vi.visit_time >= TIMESTAMP '2025-09-01'
+                  AND vi.visit_time < TIMESTAMP '2025-12-31') w
+  JOIN classified c USING (visit_id)
+  JOIN ({RESOLVE_CAMPAIGN_SQL}) rc USING (visit_id)
+  JOIN ({COST_PER_VISIT_SQL}) k USING (visit_id)
+  WHERE c.is_paid_direct
+  GROUP BY rc.last_campaign)
+""")
+
 # Reference SQL by job name.
 REFERENCE_SQL: dict[str, str] = {
+    "dq_duplicates": DQ_DUPLICATES_SQL,
+    "dq_row_count_drop": DQ_ROW_COUNT_DROP_SQL,
+    "unit_costs": UNIT_COSTS_SQL,
     "utm_drilldown": UTM_DRILLDOWN_SQL,
     "dq_cost_reconciliation": DQ_COST_RECONCILIATION_SQL,
     "snapshot_accounts": SNAPSHOT_ACCOUNTS_SQL,
