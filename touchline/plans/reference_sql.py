@@ -749,8 +749,69 @@ FROM (
   GROUP BY rc.last_campaign)
 """)
 
+STREAM_VISIT_LANDING_SQL = f"""
+SELECT visit_id, visit_ts, dt, client_id, user_hash, page_views, visit_duration, batch_date,
+       ingest_seq
+FROM ({LOAD_VISITS_SQL})
+"""
+STREAM_CHANNEL_VISITS_SQL = _with("""
+SELECT CAST(v.visit_time AS DATE) AS dt, c.last_channel, count(*) AS visits
+FROM v JOIN classified c USING (visit_id)
+GROUP BY 1, 2
+""")
+STREAM_PAYMENT_REVENUE_SQL = """
+SELECT date_trunc('hour', created_at + INTERVAL 3 HOUR) AS hour, count(*) AS payments,
+       count(*) FILTER (WHERE status = 'approved') AS approved,
+       coalesce(sum(CAST(amount AS DECIMAL(18,6))) FILTER (WHERE status = 'approved'), 0)::DECIMAL(18,6)
+         AS revenue
+FROM payment_docs WHERE created_at IS NOT NULL
+GROUP BY 1
+"""
+STREAM_LINK_DISCOVERY_SQL = """
+WITH firsts AS (
+  SELECT client_id, param_value AS account_id, min(obs_date) AS first_date FROM visitor_params
+  WHERE param_key = 'UserID' AND param_value IS NOT NULL AND param_value <> ''
+    AND client_id IS NOT NULL AND client_id <> ''
+  GROUP BY 1, 2),
+daily AS (SELECT first_date AS obs_date, count(*) AS new_links FROM firsts GROUP BY 1)
+SELECT obs_date, new_links, sum(new_links) OVER (ORDER BY obs_date)::BIGINT AS total_links FROM daily
+"""
+DQ_LINK_GROWTH_SQL = _with("""
+SELECT CASE WHEN n_totals < 2 THEN 'ok'
+            WHEN last_delta < 0 THEN 'error'
+            WHEN (n_deltas >= 5 AND med > 0 AND last_delta < 0.3 * med)
+              OR (n_deltas >= 8 AND mean_before5 > 0 AND mean_last5 < 0.5 * mean_before5)
+              THEN 'warning'
+            ELSE 'ok' END AS status,
+       total::BIGINT AS total, last_delta::BIGINT AS last_delta
+FROM (
+  SELECT count(*) AS n_totals, max(v) FILTER (WHERE rk = 1) AS total,
+         count(delta) AS n_deltas, max(delta) FILTER (WHERE rk = 1) AS last_delta,
+         median(delta) FILTER (WHERE rk > 1) AS med,
+         avg(delta) FILTER (WHERE rk <= 5) AS mean_last5,
+         avg(delta) FILTER (WHERE rk > 5) AS mean_before5
+  FROM (
+    SELECT rk, v, v - lead(v) OVER (ORDER BY rk) AS delta
+    FROM (
+      SELECT v, row_number() OVER (ORDER BY now DESC, run_ts DESC) AS rk
+      FROM (
+        SELECT run_ts, value AS v, 0 AS now FROM quality_history WHERE metric = 'links_total'
+        UNION ALL
+        SELECT NULL, (SELECT count(*) FROM links), 1
+      ) series
+    ) ranked
+    WHERE rk <= 30
+  ) deltas
+) stats
+""")
+
 # Reference SQL by job name.
 REFERENCE_SQL: dict[str, str] = {
+    "stream_visit_landing": STREAM_VISIT_LANDING_SQL,
+    "stream_channel_visits": STREAM_CHANNEL_VISITS_SQL,
+    "stream_payment_revenue": STREAM_PAYMENT_REVENUE_SQL,
+    "stream_link_discovery": STREAM_LINK_DISCOVERY_SQL,
+    "dq_link_growth": DQ_LINK_GROWTH_SQL,
     "dq_duplicates": DQ_DUPLICATES_SQL,
     "dq_row_count_drop": DQ_ROW_COUNT_DROP_SQL,
     "unit_costs": UNIT_COSTS_SQL,
