@@ -805,8 +805,67 @@ FROM (
 ) stats
 """)
 
+CREDIT_LEDGER_SQL = _with_ledger("""
+SELECT model, conversion_kind, conversion_id, account_id, conversion_ts, visit_id, ts AS touch_ts,
+       weight::DOUBLE AS weight, amount, is_approved, is_failed
+FROM ledger
+""")
+CREDIT_PER_VISIT_SQL = _with_ledger("""
+SELECT vi.visit_id,
+       coalesce(sum(weight) FILTER (WHERE model = 'last_click' AND conversion_kind = 'payment' AND is_approved), 0) AS payments_approved_count,
+       coalesce(sum(weight * amount::DOUBLE) FILTER (WHERE model = 'last_click' AND conversion_kind = 'payment' AND is_approved), 0) AS payments_approved_sum,
+       coalesce(sum(weight) FILTER (WHERE model = 'last_click' AND conversion_kind = 'payment' AND is_failed), 0) AS payments_failed_count,
+       coalesce(sum(weight * amount::DOUBLE) FILTER (WHERE model = 'last_click' AND conversion_kind = 'payment' AND is_failed), 0) AS payments_failed_sum,
+       coalesce(sum(weight) FILTER (WHERE model = 'last_click' AND conversion_kind = 'registration'), 0) AS registrations_count,
+       coalesce(sum(weight) FILTER (WHERE model = 'first_touch' AND conversion_kind = 'payment' AND is_approved), 0) AS payments_approved_count_first_touch,
+       coalesce(sum(weight * amount::DOUBLE) FILTER (WHERE model = 'first_touch' AND conversion_kind = 'payment' AND is_approved), 0) AS payments_approved_sum_first_touch,
+       coalesce(sum(weight) FILTER (WHERE model = 'first_touch' AND conversion_kind = 'payment' AND is_failed), 0) AS payments_failed_count_first_touch,
+       coalesce(sum(weight * amount::DOUBLE) FILTER (WHERE model = 'first_touch' AND conversion_kind = 'payment' AND is_failed), 0) AS payments_failed_sum_first_touch,
+       coalesce(sum(weight) FILTER (WHERE model = 'first_touch' AND conversion_kind = 'registration'), 0) AS registrations_count_first_touch,
+       coalesce(sum(weight) FILTER (WHERE model = 'last_significant' AND conversion_kind = 'payment' AND is_approved), 0) AS payments_approved_count_last_significant,
+       coalesce(sum(weight * amount::DOUBLE) FILTER (WHERE model = 'last_significant' AND conversion_kind = 'payment' AND is_approved), 0) AS payments_approved_sum_last_significant,
+       coalesce(sum(weight) FILTER (WHERE model = 'last_significant' AND conversion_kind = 'payment' AND is_failed), 0) AS payments_failed_count_last_significant,
+       coalesce(sum(weight * amount::DOUBLE) FILTER (WHERE model = 'last_significant' AND conversion_kind = 'payment' AND is_failed), 0) AS payments_failed_sum_last_significant,
+       coalesce(sum(weight) FILTER (WHERE model = 'last_significant' AND conversion_kind = 'registration'), 0) AS registrations_count_last_significant,
+       coalesce(sum(weight) FILTER (WHERE model = 'linear' AND conversion_kind = 'payment' AND is_approved), 0) AS payments_approved_count_linear,
+       coalesce(sum(weight * amount::DOUBLE) FILTER (WHERE model = 'linear' AND conversion_kind = 'payment' AND is_approved), 0) AS payments_approved_sum_linear,
+       coalesce(sum(weight) FILTER (WHERE model = 'linear' AND conversion_kind = 'payment' AND is_failed), 0) AS payments_failed_count_linear,
+       coalesce(sum(weight * amount::DOUBLE) FILTER (WHERE model = 'linear' AND conversion_kind = 'payment' AND is_failed), 0) AS payments_failed_sum_linear,
+       coalesce(sum(weight) FILTER (WHERE model = 'linear' AND conversion_kind = 'registration'), 0) AS registrations_count_linear,
+       coalesce(sum(weight) FILTER (WHERE model = 'time_decay' AND conversion_kind = 'payment' AND is_approved), 0) AS payments_approved_count_time_decay,
+       coalesce(sum(weight * amount::DOUBLE) FILTER (WHERE model = 'time_decay' AND conversion_kind = 'payment' AND is_approved), 0) AS payments_approved_sum_time_decay,
+       coalesce(sum(weight) FILTER (WHERE model = 'time_decay' AND conversion_kind = 'payment' AND is_failed), 0) AS payments_failed_count_time_decay,
+       coalesce(sum(weight * amount::DOUBLE) FILTER (WHERE model = 'time_decay' AND conversion_kind = 'payment' AND is_failed), 0) AS payments_failed_sum_time_decay,
+       coalesce(sum(weight) FILTER (WHERE model = 'time_decay' AND conversion_kind = 'registration'), 0) AS registrations_count_time_decay
+FROM vi LEFT JOIN ledger l USING (visit_id)
+WHERE vi.visit_time >= TIMESTAMP '2025-09-01' AND vi.visit_time < TIMESTAMP '2025-12-31'
+GROUP BY vi.visit_id
+""")
+SYNC_AD_IMAGES_SQL = """
+SELECT image_hash, name, type, subtype, original_url, preview_url FROM (
+  SELECT *, row_number() OVER (PARTITION BY image_hash
+                               ORDER BY fetch_date DESC, name DESC NULLS LAST) AS rn
+  FROM image_docs WHERE image_hash IS NOT NULL)
+WHERE rn = 1
+"""
+CAMPAIGN_SCOPE_SQL = f"""
+WITH d AS (SELECT DISTINCT campaign_id FROM ({SYNC_CAMPAIGN_NAMES_SQL}) WHERE campaign_id IS NOT NULL),
+s AS (SELECT campaign_id FROM ({LOAD_AD_SPEND_SQL}) WHERE campaign_id IS NOT NULL
+      UNION SELECT campaign_id FROM ({LOAD_KEYWORD_SPEND_SQL}) WHERE campaign_id IS NOT NULL),
+p AS (SELECT DISTINCT campaign_id FROM ad_snapshots WHERE campaign_id IS NOT NULL)
+SELECT campaign_id, 'dimension' AS source FROM d
+UNION ALL
+SELECT campaign_id, 'spend' FROM s WHERE NOT EXISTS (SELECT 1 FROM d)
+UNION ALL
+SELECT campaign_id, 'platform' FROM p WHERE NOT EXISTS (SELECT 1 FROM d) AND NOT EXISTS (SELECT 1 FROM s)
+"""
+
 # Reference SQL by job name.
 REFERENCE_SQL: dict[str, str] = {
+    "credit_ledger": CREDIT_LEDGER_SQL,
+    "credit_per_visit": CREDIT_PER_VISIT_SQL,
+    "sync_ad_images": SYNC_AD_IMAGES_SQL,
+    "campaign_scope": CAMPAIGN_SCOPE_SQL,
     "stream_visit_landing": STREAM_VISIT_LANDING_SQL,
     "stream_channel_visits": STREAM_CHANNEL_VISITS_SQL,
     "stream_payment_revenue": STREAM_PAYMENT_REVENUE_SQL,
