@@ -860,8 +860,42 @@ UNION ALL
 SELECT campaign_id, 'platform' FROM p WHERE NOT EXISTS (SELECT 1 FROM d) AND NOT EXISTS (SELECT 1 FROM s)
 """
 
+DQ_FILL_RATE_SQL = _with("""
+SELECT CASE WHEN mn IS NULL OR prior - mn > 0.02 THEN 'error' ELSE 'ok' END AS status,
+       mn AS min_share,
+       CASE WHEN mn = s1 THEN 'visit_ts' WHEN mn = s2 THEN 'identity' WHEN mn = s3 THEN 'last_channel'
+            WHEN mn = s4 THEN 'first_channel' WHEN mn = s5 THEN 'lsig_source' END AS min_column,
+       prior
+FROM (
+  SELECT *, least(s1, s2, s3, s4, s5) AS mn,
+         (SELECT min(value) FROM quality_history WHERE metric IN ('fill_visit_ts', 'fill_identity', 'fill_last_source', 'fill_first_source', 'fill_last_significant_source')
+            AND run_ts = (SELECT max(run_ts) FROM quality_history
+                          WHERE metric IN ('fill_visit_ts', 'fill_identity', 'fill_last_source', 'fill_first_source', 'fill_last_significant_source'))) AS prior
+  FROM (
+    SELECT count(visit_time)::DOUBLE / nullif(count(*), 0) AS s1,
+           count(identity)::DOUBLE / nullif(count(*), 0) AS s2,
+           count(last_channel)::DOUBLE / nullif(count(*), 0) AS s3,
+           count(first_channel)::DOUBLE / nullif(count(*), 0) AS s4,
+           count(lsig)::DOUBLE / nullif(count(*), 0) AS s5
+    FROM (
+      SELECT j.*,
+             coalesce(last_value(CASE WHEN j.is_significant THEN j.last_channel END IGNORE NULLS)
+                        OVER (PARTITION BY j.jkey ORDER BY j.visit_time, j.num, j.visit_id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                      j.last_channel) AS lsig
+      FROM (SELECT vi.visit_id, vi.visit_time, vi.identity, vi.num,
+                   coalesce(vi.identity, chr(0) || 'v_' || vi.visit_id) AS jkey,
+                   c.last_channel, c.first_channel, c.is_significant
+            FROM vi JOIN classified c USING (visit_id) WHERE vi.visit_time IS NOT NULL) j
+    ) w
+    WHERE visit_time >= TIMESTAMP '2025-09-01' AND visit_time < TIMESTAMP '2025-12-31'
+  ) f
+) g
+""")
+
 # Reference SQL by job name.
 REFERENCE_SQL: dict[str, str] = {
+    "dq_fill_rate": DQ_FILL_RATE_SQL,
     "credit_ledger": CREDIT_LEDGER_SQL,
     "credit_per_visit": CREDIT_PER_VISIT_SQL,
     "sync_ad_images": SYNC_AD_IMAGES_SQL,
