@@ -119,12 +119,18 @@ def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                         [np.unique(hashes[a:b]).tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())],
                     names=["id", "shingles"])
 
-    return materialize(docs.where("doc_id is not null").select("doc_id", "text", place("doc_id").alias("place"))
-                       .mapInArrow(read, "id long, shingles binary"), "shingle-sets")
+    return (docs.where("doc_id is not null").select("doc_id", "text", place("doc_id").alias("place"))
+            .mapInArrow(read, "id long, shingles binary"))
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, like: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar, by exact intersection."""
+def _linked(pairs: DataFrame, docs: DataFrame, like: int) -> DataFrame:
+    """The pairs (a, b) whose sets are similar, by exact intersection.
+
+    Only the texts of these pairs are read again, so no other set is ever moved.
+    """
+    pairs = materialize(pairs.select("a", "b"), "pairs")
+    sets = _sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")))
+
     def intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             right = np.zeros(batch.num_rows, bool)
@@ -185,7 +191,6 @@ def near_copies(docs: DataFrame, like: int = LIKE) -> DataFrame:
     same = Window.partitionBy("shingle")
     met = materialize(classes.select("id", "n", F.explode("prefix").alias("shingle"))
                       .withColumn("_count", F.count("*").over(same)).where("_count > 1").drop("_count"), "shared-shingles")
-    sets = _sets(docs, met.select("id").distinct())
     traits = classes.select("id", "n", "bits")
     others = traits.select(*[F.col(c).alias(f"other_{c}") for c in traits.columns])
 
@@ -198,7 +203,7 @@ def near_copies(docs: DataFrame, like: int = LIKE) -> DataFrame:
                   .groupBy("id", F.col("_first.id").alias("other_id")).agg(F.count("*").alias("_common"))
                   .join(traits, "id").join(others, "other_id").where(_may_link(like))
                   .groupBy("id").agg(F.max_by("other_id", F.struct("_common", -F.col("other_id"))).alias("b")))
-        found = _linked(likely.select(F.col("id").alias("a"), "b"), sets, like)
+        found = _linked(likely.select(F.col("id").alias("a"), "b"), docs, like)
         links = found if links is None else links.union(found)
 
     # Tiles: a set meets those of its own band of sizes and of the next.
@@ -210,7 +215,7 @@ def near_copies(docs: DataFrame, like: int = LIKE) -> DataFrame:
              .where((F.col("root") != F.col("other_root")) & _may_link(like)
                     & (F.struct("n", "id") < F.struct("other_n", "other_id")))
              .select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct())
-    roots = components(links.union(_linked(pairs, sets, like)))
+    roots = components(links.union(_linked(pairs, docs, like)))
     named = classes.select("n", "low", "high", "id").join(roots, "id", "left").select(
         "n", "low", "high", F.coalesce("root", "id").alias("root"))
     return (sketches.select("doc_id", "n", "low", "high").join(named, ["n", "low", "high"], "left")
