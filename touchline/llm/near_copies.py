@@ -5,8 +5,9 @@ Jaccard similarity reaches a threshold, and linked documents form a component.
 Equal sets are one class, and only classes are compared. Two linked sets must
 share one of their first shingles in any common order (prefix filter), so
 classes meet in tiles of one such shingle and one band of set sizes. There, the
-differing bits of two hashed bitmaps are a lower bound of the differing
-shingles, and only pairs within reach have their sorted shingles intersected.
+differing bits of two hashed bitmaps, and the differing first shingles, are lower
+bounds of the differing shingles. Only pairs within reach have their sorted
+shingles intersected.
 
 Large groups are joined up first: in two rounds, each class is compared with one
 likely partner of another component. The last round then compares every
@@ -34,7 +35,11 @@ COUNTERS = 1 << 20
 #: Places of the filter that picks the texts to compare. A larger corpus passes more, never less.
 FILTER = 1 << 24
 
-_SKETCH = "doc_id long, n long, low long, high long, prefix array<long>, bits array<long>"
+#: Parts of the order up to which a set counts its shingles, where its prefix goes so far.
+PARTS = [int(x * 2**63) for x in (0.08, 0.12, 0.16, 0.19)]
+UNKNOWN = -(1 << 40)
+
+_SKETCH = "doc_id long, n long, low long, high long, prefix array<long>, bits array<long>, below array<long>"
 
 
 def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -82,7 +87,7 @@ def _sketches(docs: DataFrame, like: int) -> DataFrame:
             keys = (hashes >> np.uint64(1)) | (common[(hashes % np.uint64(COUNTERS)).astype(np.int64)]
                                                .astype(np.uint64) << np.uint64(63))
             spread = w.mixed(keys)
-            n, low, high, prefix, bits = [], [], [], [], []
+            n, low, high, prefix, bits, below = [], [], [], [], [], []
             for i in range(batch.num_rows):
                 own, at = np.unique(keys[first[i]:first[i + 1]], return_index=True)
                 mixed = spread[first[i]:first[i + 1]][at]
@@ -90,11 +95,13 @@ def _sketches(docs: DataFrame, like: int) -> DataFrame:
                 low.append(np.add.reduce(mixed))
                 high.append(np.bitwise_xor.reduce(w.mixed(mixed)) if len(own) else 0)
                 prefix.append(own[:len(own) - (-(-like * len(own) // 100)) + 1])
+                upto = np.searchsorted(own, np.array(PARTS, np.uint64))
+                below.append(np.where(upto < len(prefix[-1]), upto, UNKNOWN))
                 marks = np.zeros(64 * BITMAP_LONGS, bool)
                 marks[(mixed % np.uint64(len(marks))).astype(np.int64)] = True
                 bits.append(np.packbits(marks).view(np.int64))
             lists = [pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum([len(x) for x in part])]).astype(np.int32),
-                                              np.concatenate(part).view(np.int64)) for part in (prefix, bits)]
+                                              np.concatenate(part).view(np.int64)) for part in (prefix, bits, below)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).cast(pa.int64()), pa.array(n, pa.int64())]
                 + [pa.array(np.array(x, np.uint64).view(np.int64)) for x in (low, high)] + lists,
@@ -177,6 +184,23 @@ def _may_link(like: int) -> Column:
             & ((100 + like) * apart <= (100 - like) * total))
 
 
+def _in_reach(met: DataFrame, traits: DataFrame, others: DataFrame, like: int) -> DataFrame:
+    """Pairs of classes that may link, from one row for each shingle that both prefixes have.
+
+    Up to the last such shingle, and up to each of ``PARTS`` that both prefixes reach, it is known
+    how many shingles either set has and how many of them can be shared. The rest is a lower
+    bound of what the sets do not share.
+    """
+    apart = F.col("_at") + F.col("_other_at") + 2 - 2 * F.col("_common")
+    return (met.groupBy("id", "other_id", "n", "other_n").agg(
+        F.count("*").alias("_common"), F.max("at").alias("_at"), F.max("other_at").alias("_other_at"))
+        .where((100 + like) * apart <= (100 - like) * (F.col("n") + F.col("other_n")))
+        .select("id", "other_id", "_common").join(traits, "id").join(others, "other_id")
+        .where(_may_link(like) & ((100 + like) * (F.array_max(F.zip_with("below", "other_below", lambda x, y: x + y))
+                                                  - 2 * F.col("_common")) <= (100 - like) * (F.col("n") + F.col("other_n"))))
+        .select("id", "other_id", "_common"))
+
+
 def near_copies(docs: DataFrame, like: int = LIKE) -> DataFrame:
     """The component of each row of ``docs`` (doc_id, text; others are ignored).
 
@@ -187,21 +211,22 @@ def near_copies(docs: DataFrame, like: int = LIKE) -> DataFrame:
     sketches = _sketches(docs, like)
     classes = materialize(sketches.where("n > 0 and doc_id is not null").groupBy("n", "low", "high").agg(
         F.min("doc_id").alias("id"), F.min_by("prefix", "doc_id").alias("prefix"),
-        F.min_by("bits", "doc_id").alias("bits")), "shingle-classes")
+        F.min_by("bits", "doc_id").alias("bits"), F.min_by("below", "doc_id").alias("below")), "shingle-classes")
     same = Window.partitionBy("shingle")
-    met = materialize(classes.select("id", "n", F.explode("prefix").alias("shingle"))
+    met = materialize(classes.select("id", "n", F.posexplode("prefix").alias("at", "shingle"))
                       .withColumn("_count", F.count("*").over(same)).where("_count > 1").drop("_count"), "shared-shingles")
-    traits = classes.select("id", "n", "bits")
+    traits = classes.select("id", "n", "bits", "below")
     others = traits.select(*[F.col(c).alias(f"other_{c}") for c in traits.columns])
 
     links = None
     for _ in range(2):
         roots = components(links) if links is not None else None
         apart = _apart(met, roots)
-        first = F.min(F.struct("root", "id")).over(same)
+        first = F.min(F.struct("root", "id", "n", "at")).over(same)
         likely = (apart.withColumn("_first", first).where("root != _first.root")
-                  .groupBy("id", F.col("_first.id").alias("other_id")).agg(F.count("*").alias("_common"))
-                  .join(traits, "id").join(others, "other_id").where(_may_link(like))
+                  .select("id", "n", "at", F.col("_first.id").alias("other_id"), F.col("_first.n").alias("other_n"),
+                          F.col("_first.at").alias("other_at")))
+        likely = (_in_reach(likely, traits, others, like)
                   .groupBy("id").agg(F.max_by("other_id", F.struct("_common", -F.col("other_id"))).alias("b")))
         found = _linked(likely.select(F.col("id").alias("a"), "b"), docs, like)
         links = found if links is None else links.union(found)
@@ -210,11 +235,11 @@ def near_copies(docs: DataFrame, like: int = LIKE) -> DataFrame:
     left = _apart(met, components(links)).join(traits.select("id", "bits"), "id").withColumn(
         "tile", F.floor(F.log(F.col("n")) / F.log(F.lit(100 / like)) + 1e-9))
     right = left.select("shingle", F.explode(F.array("tile", F.col("tile") - 1)).alias("tile"),
-                        *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "root", "bits")])
+                        *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "at", "root", "bits")])
     pairs = (left.join(right, ["shingle", "tile"])
              .where((F.col("root") != F.col("other_root")) & _may_link(like)
-                    & (F.struct("n", "id") < F.struct("other_n", "other_id")))
-             .select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct())
+                    & (F.struct("n", "id") < F.struct("other_n", "other_id"))))
+    pairs = _in_reach(pairs, traits, others, like).select(F.col("id").alias("a"), F.col("other_id").alias("b"))
     roots = components(links.union(_linked(pairs, docs, like)))
     named = classes.select("n", "low", "high", "id").join(roots, "id", "left").select(
         "n", "low", "high", F.coalesce("root", "id").alias("root"))
