@@ -166,6 +166,16 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = SAMPLE, folds: int = 5)
                  np.concatenate([[0], np.cumsum([len(x) for x in length])]), table["label"].to_numpy())
 
 
+def _judge(texts: pa.Array, model: dict | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Scores of the texts, probabilities of their lines, and the first line of each text."""
+    features, length, first = line_features(texts)
+    if not model:
+        return np.ones(len(texts)), np.ones(len(length)), first
+    ahead, back = messages(features @ model["theta"], _steps(first), model["pair"])
+    good = _odds(ahead + back)
+    return _odds(model["curve"][0] * _mean(good, length, first) + model["curve"][1]), good, first
+
+
 def score_quality(docs: DataFrame, model: dict | None, folds: int = 5,
                   good_from: float = GOOD_FROM) -> DataFrame:
     """The quality of each row of ``docs`` (doc_id, text; others are ignored).
@@ -177,14 +187,8 @@ def score_quality(docs: DataFrame, model: dict | None, folds: int = 5,
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         for batch in w.slices(batches):
-            features, length, first = line_features(batch.column(2))
-            total, good = np.ones(batch.num_rows), np.ones(len(length))
-            if model:
-                ahead, back = messages(features @ model["theta"], _steps(first), model["pair"])
-                good = _odds(ahead + back)
-                total = _odds(model["curve"][0] * _mean(good, length, first) + model["curve"][1])
+            total, good, first = _judge(batch.column(2), shared.value)
             count = np.diff(first)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).cast(pa.int64()), batch.column(1), pa.array(total),
@@ -196,11 +200,16 @@ def score_quality(docs: DataFrame, model: dict | None, folds: int = 5,
                        "text").mapInArrow(score, SCHEMA)
 
 
-def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text is not rejected, with their columns; judged text by text."""
-    scores = score_quality(docs.select(F.xxhash64("text").alias("doc_id"), "text"), fit(docs, labels))
-    bad = scores.where("predicted = 0").select(F.col("doc_id").alias("_bad")).distinct()
-    return docs.join(bad, F.xxhash64("text") == F.col("_bad"), "left_anti").select(*docs.columns)
+def good_documents(docs: DataFrame, labels: DataFrame, good_from: float = GOOD_FROM) -> DataFrame:
+    """The rows of ``docs`` whose text is good enough, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(fit(docs, labels))
+    at = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in w.slices(batches):
+            yield batch.filter(pa.array(_judge(batch.column(at), shared.value)[0] >= good_from))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
