@@ -21,7 +21,7 @@ from touchline.llm import words as w
 from touchline.llm.labelled import fold, labelled_sample
 
 #: Labelled documents the model is fitted on, at most.
-SAMPLE = 8_000
+SAMPLE = 4_000
 #: Lines of a longer document that training uses: this many, evenly spread.
 TRAINING_LINES = 200
 STEPS = 150

@@ -9,9 +9,9 @@ differing bits of two hashed bitmaps, and the differing first shingles, are lowe
 bounds of the differing shingles. Only pairs within reach have their sorted
 shingles intersected.
 
-Large groups are joined up first: in two rounds, each class is compared with one
-likely partner of another component. The last round then compares every
-remaining pair of different components, so that no link between them is missed.
+Large groups are joined up first: each class is compared with one likely partner.
+A second round then compares every remaining pair of different components, so
+that no link between them is missed.
 """
 
 from __future__ import annotations
@@ -159,9 +159,8 @@ def components(links: DataFrame) -> DataFrame:
     root, so the number of steps grows with the logarithm of the longest chain.
     """
     both = materialize(links.select("a", "b").union(links.select("b", "a")).distinct(), "link-ends")
-    roots = both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.min("a")).alias("root"))
+    roots = materialize(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.min("a")).alias("root")), "roots")
     while True:
-        roots = materialize(roots, "roots")
         near = both.join(roots.select(F.col("id").alias("b"), "root"), "b").groupBy("a").agg(F.min("root").alias("near"))
         step = (roots.join(near, F.col("id") == F.col("a")).select("id", "root", F.least("root", "near").alias("to")))
         # A root may learn of a smaller one from any of its members.
@@ -218,18 +217,13 @@ def near_copies(docs: DataFrame, like: int = LIKE) -> DataFrame:
     traits = classes.select("id", "n", "bits", "below")
     others = traits.select(*[F.col(c).alias(f"other_{c}") for c in traits.columns])
 
-    links = None
-    for _ in range(2):
-        roots = components(links) if links is not None else None
-        apart = _apart(met, roots)
-        first = F.min(F.struct("root", "id", "n", "at")).over(same)
-        likely = (apart.withColumn("_first", first).where("root != _first.root")
-                  .select("id", "n", "at", F.col("_first.id").alias("other_id"), F.col("_first.n").alias("other_n"),
-                          F.col("_first.at").alias("other_at")))
-        likely = (_in_reach(likely, traits, others, like)
-                  .groupBy("id").agg(F.max_by("other_id", F.struct("_common", -F.col("other_id"))).alias("b")))
-        found = _linked(likely.select(F.col("id").alias("a"), "b"), docs, like)
-        links = found if links is None else links.union(found)
+    first = F.min(F.struct("id", "n", "at")).over(same)
+    likely = (met.withColumn("_first", first).where("id != _first.id")
+              .select("id", "n", "at", F.col("_first.id").alias("other_id"), F.col("_first.n").alias("other_n"),
+                      F.col("_first.at").alias("other_at")))
+    likely = (_in_reach(likely, traits, others, like)
+              .groupBy("id").agg(F.max_by("other_id", F.struct("_common", -F.col("other_id"))).alias("b")))
+    links = _linked(likely.select(F.col("id").alias("a"), "b"), docs, like)
 
     # Tiles: a set meets those of its own band of sizes and of the next.
     left = _apart(met, components(links)).join(traits.select("id", "bits"), "id").withColumn(
@@ -247,10 +241,8 @@ def near_copies(docs: DataFrame, like: int = LIKE) -> DataFrame:
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id")))
 
 
-def _apart(met: DataFrame, roots: DataFrame | None) -> DataFrame:
+def _apart(met: DataFrame, roots: DataFrame) -> DataFrame:
     """The rows of ``met`` whose shingle stands in several components, with their ``root``."""
-    if roots is None:
-        return met.withColumn("root", F.col("id"))
     same = Window.partitionBy("shingle")
     return (met.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
             .withColumn("_several", F.min("root").over(same) != F.max("root").over(same))
