@@ -8,6 +8,8 @@ regular expression and then uses ``try_cast`` for the range check.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -64,3 +66,8 @@ def seconds_between(start: str | Column, end: str | Column) -> Column:
 def prefixed(prefix: str, c: str | Column) -> Column:
     """prefix + value, NULL when the value is NULL."""
     return F.concat(F.lit(prefix), col_of(c))
+
+
+def wall_clock(moment: dt.datetime) -> Column:
+    """A naive local time as a literal that no time zone shifts."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -23,6 +23,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from touchline.functions.parsing import wall_clock
 
 _AGGS = {"sum": F.sum, "min": F.min, "max": F.max}
 _EPOCH = dt.datetime(1970, 1, 1)
@@ -30,7 +31,7 @@ _EPOCH = dt.datetime(1970, 1, 1)
 
 def time_bucket(ts: Column, bucket_seconds: int) -> Column:
     """Bucket number of a naive timestamp: whole ``bucket_seconds`` since 1970."""
-    secs = F.timestamp_diff("SECOND", F.lit(_EPOCH), ts)
+    secs = F.timestamp_diff("SECOND", wall_clock(_EPOCH), ts)
     return F.floor(secs / F.lit(bucket_seconds)).cast("long")
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT, Settings
-from touchline.functions.parsing import local_time, numeric_id, seconds_between
+from touchline.functions.parsing import local_time, numeric_id, seconds_between, wall_clock
 from touchline.functions.scan import running, time_bucket
 from touchline.operators.accounts import money
 
@@ -58,9 +58,9 @@ def true_failed_payments(payment_docs: DataFrame, settings: Settings = DEFAULT)
         local_time("created_at", settings.utc_offset_hours).alias("created_ts"),
         F.coalesce(F.col("status") == F.lit(APPROVED), F.lit(False)).alias("_ok"),
     )
-    attempts = p.where(~F.col("_ok") & (F.col("created_ts") < F.lit(settings.as_of)))
+    attempts = p.where(~F.col("_ok") & (F.col("created_ts") < wall_clock(settings.as_of)))
     keyed = p.where(F.col("account_id").isNotNull() & (F.col("_ok") | (
-        F.col("created_ts") < F.lit(settings.as_of))))
+        F.col("created_ts") < wall_clock(settings.as_of))))
     order = [F.col("created_ts").desc(), F.col("_ok").asc(), F.col("payment_id")]
     scanned = running(
         keyed, ["account_id"], order,
@@ -100,7 +100,7 @@ def conversions(payment_docs: DataFrame, account_docs: DataFrame, failed: DataFr
         F.lit(False).alias("is_failed"),
     )
     both = pay.unionByName(reg)
-    return both.where(F.col("conversion_ts") < F.lit(settings.as_of))
+    return both.where(F.col("conversion_ts") < wall_clock(settings.as_of))
 
 
 def conversions_by_identity(conv: DataFrame, members: DataFrame) -> DataFrame:
@@ -144,7 +144,7 @@ class Attribution:
         self.settings = settings
         self._keep = keep
         self.mart = mart
-        origin = F.lit(settings.report_start_ts)
+        origin = wall_clock(settings.report_start_ts)
         half_life_s = settings.half_life_days * 86400.0
         # 2^(age from a fixed origin / half-life): a time-decay weight is
         # g(touch) / sum of g over the eligible set, so no pair is needed.

@@ -21,17 +21,20 @@ FAMILIES = ("last", "first")
 RULE_FIELDS = ("utm_source", "utm_medium", "platform_type", "referrer_domain", "traffic_source")
 # Extra visit fields an editable rule table may also test.
 EXTRA_RULE_FIELDS = {"ad_phrase": "{f}_ad_phrase", "country": "country",
-                     "language": "browser_language"}
-MAX_RULES = 10_000
+                     "language": "browser_language", "browser_language": "browser_language"}
 PAID_PLATFORMS = ("Search", "Context")
 
 
 def load_rules(rules: DataFrame) -> list[dict]:
-    """Read the (small) rule table in rule order; refuses oversized tables."""
-    capped = rules.limit(MAX_RULES + 1).orderBy("rule_order").collect()
-    if len(capped) > MAX_RULES:
-        raise ValueError(f"channel rule table exceeds {MAX_RULES} rows")
-    return [r.asDict() for r in capped]
+    """The rule table, which is configuration, in rule order.
+
+    A column that is no known condition would make its rules match too much, so it is refused.
+    """
+    known = {"rule_order", "ref_known", *RULE_FIELDS, *EXTRA_RULE_FIELDS, "phrase_part",
+             "internal_domains", "channel", "is_significant", "is_paid_direct"}
+    if unknown := set(rules.columns) - known:
+        raise ValueError(f"channel rules have unknown conditions: {sorted(unknown)}")
+    return [r.asDict() for r in rules.orderBy("rule_order").collect()]
 
 
 def _rule_condition(rule: dict, family: str, ref_known: Column) -> Column:
@@ -46,6 +49,9 @@ def _rule_condition(rule: dict, family: str, ref_known: Column) -> Column:
         value = rule.get(field)
         if value is not None:
             cond = cond & F.coalesce(F.col(template.format(f=family)) == F.lit(value), F.lit(False))
+    if rule.get("phrase_part") is not None:
+        cond = cond & F.coalesce(F.contains(F.col(f"{family}_ad_phrase"), F.lit(rule["phrase_part"])),
+                                 F.lit(False))
     domains = rule.get("internal_domains")
     if domains:
         cond = cond & F.coalesce(F.col(f"{family}_referrer_domain").isin(list(domains)),

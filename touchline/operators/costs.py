@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT, Settings
+from touchline.functions.parsing import wall_clock
 
 AUTOTARGETING_PHRASE = "Autotargeting"
 AUTOTARGETING_CRITERION = "---autotargeting"
@@ -49,7 +50,7 @@ def upsert_campaign_names(existing: DataFrame, fresh: DataFrame, run_ts: dt.date
         "campaign_id",
         F.coalesce("new_name", "old_name").alias("campaign_name"),
         F.when(F.col("new_name").isNotNull() & (changed | F.col("old_at").isNull()),
-               F.lit(run_ts)).otherwise(F.col("old_at")).alias("updated_at"),
+               wall_clock(run_ts)).otherwise(F.col("old_at")).alias("updated_at"),
     )
 
 

@@ -237,21 +237,24 @@ def title_history(titles: DataFrame) -> DataFrame:
             "\n").alias("title_history"))
 
 
-def latest_images(image_docs: DataFrame) -> DataFrame:
+def latest_images(image_docs: DataFrame, *also: str) -> DataFrame:
     """Per image hash, its fields from the latest fetch (greatest name on ties)."""
     w = Window.partitionBy("image_hash").orderBy(F.col("fetch_date").desc(),
                                                  F.col("name").desc_nulls_last())
     return (
         image_docs.where(F.col("image_hash").isNotNull())
         .withColumn("_r", F.row_number().over(w)).where("_r = 1")
-        .select("image_hash", "name", "type", "subtype", "original_url", "preview_url")
+        .select("image_hash", "name", "type", "subtype", "original_url", "preview_url", *also)
     )
 
 
 def upsert_images(existing: DataFrame, fetched: DataFrame) -> DataFrame:
-    """Type-1 upsert by hash; images that vanish upstream are kept."""
-    fresh = latest_images(fetched)
-    return existing.join(fresh.select("image_hash"), "image_hash", "left_anti").unionByName(fresh)
+    """Type-1 upsert by hash; images that vanish upstream are kept.
+
+    Both tables have ``fetch_date``: the newest fetch of an image wins, so fetches may be
+    replayed in any order.
+    """
+    return latest_images(existing.unionByName(fetched), "fetch_date")
 
 
 def campaign_scope(dimension: DataFrame, ad_costs: DataFrame, keyword_costs: DataFrame,

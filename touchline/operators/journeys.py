@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT, Settings
-from touchline.functions.parsing import numeric_id
+from touchline.functions.parsing import numeric_id, wall_clock
 from touchline.functions.scan import running, time_bucket
 from touchline.operators.channels import journey_key
 
@@ -17,7 +17,7 @@ CARRIED = (("source", "last_channel"), ("campaign", "last_campaign"),
 
 
 def in_report_window(ts, settings: Settings) -> F.Column:
-    return (ts >= F.lit(settings.report_start_ts)) & (ts < F.lit(settings.as_of))
+    return (ts >= wall_clock(settings.report_start_ts)) & (ts < wall_clock(settings.as_of))
 
 
 def with_journey(visits: DataFrame, settings: Settings = DEFAULT) -> DataFrame:

@@ -20,6 +20,7 @@ from touchline.plans.audit import quality_report
 from touchline.plans.mart import MartBuild
 from touchline.plans.nightly import nightly_refresh as refresh
 from touchline.session import checkpoint_dir
+from touchline.sources import landed
 from touchline.sources.schemas import LANDED
 from touchline.streaming import jobs as stream_jobs
 
@@ -461,7 +462,7 @@ def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
     out = None
     for name in ("visit_log", "ad_spend", "keyword_spend", "ad_snapshots"):
         path = os.path.join(folder, f"{name}.parquet")
-        stored = (spark.read.parquet(path) if os.path.exists(path)
+        stored = (spark.read.parquet(path) if landed.stored(spark, path)
                   else spark.createDataFrame([], LANDED[name]))
         part = loading.conform_report(stored, LANDED[name], name)
         out = part if out is None else out.unionByName(part)

@@ -10,6 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.sources.schemas import LANDED
 
 
+def stored(spark: SparkSession, path: str) -> bool:
+    """Whether the file system that Spark resolves ``path`` to has it."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()).exists(at)
+
+
 def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read landed table ``name`` from ``folder`` with its declared schema.
 
@@ -18,7 +24,7 @@ def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """
     schema = LANDED[name]
     path = os.path.join(folder, f"{name}.parquet")
-    if not os.path.exists(path) and "://" not in folder:
+    if not stored(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 

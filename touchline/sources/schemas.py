@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DateType,
     DoubleType,
@@ -95,7 +96,8 @@ CHANNEL_RULES = StructType([
     StructField("rule_order", IntegerType()),
     StructField("ref_known", BooleanType()),
     *_s("utm_source", "utm_medium", "platform_type", "referrer_domain", "traffic_source",
-        "channel"),
+        "channel", "phrase_part", "country", "browser_language"),
+    StructField("internal_domains", ArrayType(StringType())),
     StructField("is_significant", BooleanType()),
     StructField("is_paid_direct", BooleanType()),
 ])

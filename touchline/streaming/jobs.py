@@ -37,7 +37,8 @@ def stream_source(spark: SparkSession, folder: str, name: str,
     path = os.path.join(folder, f"{name}.parquet")
     reader = (spark.readStream.schema(LANDED[name])
               .option("maxFilesPerTrigger", max_files_per_trigger))
-    if os.path.isdir(path) or "://" in path:
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if at.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(at).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
