@@ -24,7 +24,8 @@ def plain(rows):
     return out
 
 
-def test_removes_what_came_before(spark):
+@pytest.mark.parametrize("crowd", [2, 20, LENGTH * 10])
+def test_removes_what_came_before(spark, crowd):
     draw = random.Random(12)
     prose = lambda n: "".join(draw.choice("abcdeé \n") for _ in range(n))
     shared = [prose(n) for n in (99, 100, 130, 400, 1500)]
@@ -34,7 +35,7 @@ def test_removes_what_came_before(spark):
     draw.shuffle(texts)
     rows = list(enumerate(texts))
     docs = spark.createDataFrame([(i, t, "clash", 1) for i, t in rows], "doc_id long, text string, id string, start long")
-    got = {r.doc_id: (*r[1:5], bytes(r.kept)) for r in without_repeats(docs.repartition(5)).collect()}
+    got = {r.doc_id: (*r[1:5], bytes(r.kept)) for r in without_repeats(docs.repartition(5), crowd=crowd).collect()}
     want = plain(rows)
     assert got.keys() == want.keys()
     for i in want:
