@@ -9,6 +9,7 @@ for each node.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,7 +40,8 @@ class Node:
     first: int  # its first shard
     count: int  # its shards
     weight: int
-    rows: Column
+    goes_left: Column | None = None  # once it is cut
+    parts: tuple[Node, ...] = ()
 
 
 def kd_shards(docs: DataFrame, shards: int = SHARDS,
@@ -65,12 +67,9 @@ def kd_shards(docs: DataFrame, shards: int = SHARDS,
         "doc_id", (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"), *places), "shard-metadata")
     rows, total = meta.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
-    leaves = _grow(meta, Node(0, shards, total, F.lit(True)), len(places), SLACK * total / shards)
-
-    shard = F.lit(leaves[-1].first)
-    for leaf in leaves[:-1]:
-        shard = F.when(leaf.rows, leaf.first).otherwise(shard)
-    placed = (meta.withColumn("shard", shard.cast("int"))
+    tree = Node(0, shards, total)
+    _grow(meta, tree, len(places), SLACK * total / shards)
+    placed = (meta.withColumn("shard", _label(tree, lambda node: node.first))
               .withColumn("_order", F.xxhash64("doc_id", F.lit(5)))
               .withColumn("_stretch", stretch_of(F.col("_order"), stretch_bits(rows // shards))))
     return running_total(placed, "shard", "_stretch", ["_order", "doc_id", "text_crc32"], F.lit(1),
@@ -79,16 +78,20 @@ def kd_shards(docs: DataFrame, shards: int = SHARDS,
         F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard"))
 
 
-def _grow(meta: DataFrame, root: Node, dims: int, slack: float) -> list[Node]:
+def _label(node: Node, label: Callable[[Node], int]) -> Column:
+    """The label of the uncut node that a row is in, found by one comparison a level."""
+    if not node.parts:
+        return F.lit(label(node))
+    left, right = (_label(part, label) for part in node.parts)
+    return F.when(node.goes_left, left).otherwise(right)
+
+
+def _grow(meta: DataFrame, root: Node, dims: int, slack: float) -> None:
     """Cuts every node of a level at once, level by level, down to single shards."""
-    level, leaves = [root], []
-    while level:
-        leaves += [n for n in level if n.count == 1]
-        level = [n for n in level if n.count > 1]
-        if not level:
-            break
-        number = _number(level)
-        inside = meta.withColumn("_node", number).where("_node >= 0")
+    level = [root]
+    while level := [n for n in level if n.count > 1]:
+        number = {node.first: k for k, node in enumerate(level)}
+        inside = meta.withColumn("_node", _label(root, lambda node: number.get(node.first, -1))).where("_node >= 0")
         widths = {r._node: r for r in inside.groupBy("_node").agg(*[
             f(f"_place{i}").alias(f"{name}{i}") for i in range(dims)
             for name, f in (("low", F.min), ("high", F.max))]).collect()}
@@ -120,22 +123,13 @@ def _grow(meta: DataFrame, root: Node, dims: int, slack: float) -> list[Node]:
                     if below + weight - widths[k] < widths[k] - below:
                         cuts[k][1], cuts[k][3] = min(start + step, high), below + weight
                     open_nodes.discard(k)
-        following = []
         for k, node in enumerate(level):
             dim, at, _, below = cuts[k]
-            left, half = F.col(f"_place{dim}") < at, node.count // 2
-            following += [Node(node.first, half, below, node.rows & left),
-                          Node(node.first + half, node.count - half, node.weight - below,
-                               node.rows & ~left)]
-        level = following
-    return leaves
-
-
-def _number(level: list[Node]) -> Column:
-    number = F.lit(-1)
-    for k, node in enumerate(level):
-        number = F.when(node.rows, k).otherwise(number)
-    return number
+            half = node.count // 2
+            node.goes_left = F.col(f"_place{dim}") < at
+            node.parts = (Node(node.first, half, below),
+                          Node(node.first + half, node.count - half, node.weight - below))
+        level = [part for node in level for part in node.parts]
 
 
 def _histogram(inside: DataFrame, cuts: dict[int, list]) -> dict[int, dict[int, int]]:
