@@ -100,7 +100,8 @@ def _repeated(docs: DataFrame, length: int, crowd: int) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array([piece]), pa.array([np.packbits(own, axis=1).tobytes()])],
                                              names=["piece", "marks"])
 
-    place = F.shiftrightunsigned("name", 64 - FILTER_BITS)
+    # The cover prefers names with low upper bits; the lower ones are even.
+    place = F.col("name").bitwiseAND((1 << FILTER_BITS) - 1)
     found = (docs.select("text").mapInArrow(names, "name long, count long")
              .groupBy("name").agg(F.sum("count").alias("count")).where("count > 1")
              .select(place.alias("place"), "count").repartition(PIECES // 4, F.floor(F.col("place") / share))
@@ -112,7 +113,7 @@ def _repeated(docs: DataFrame, length: int, crowd: int) -> np.ndarray:
 
 
 def _marked(marks: np.ndarray, names: np.ndarray) -> np.ndarray:
-    place = (names >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+    place = (names & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
     return ((marks[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1).astype(bool)
 
 
