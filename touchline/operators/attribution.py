@@ -239,14 +239,14 @@ class Attribution:
 
     def ledger(self) -> DataFrame:
         """Long credit ledger of all five models."""
-        p = self.eligible_pairs()
-        out = self.single_touch()
-        for m in FRACTIONAL:
-            out = out.unionByName(p.select(
-                F.lit(m).alias("model"), "conversion_kind", "conversion_id", "account_id",
-                "conversion_ts", "visit_id", F.col("visit_ts").alias("touch_ts"),
-                F.col(f"{m}_weight").alias("weight"), "amount", "is_approved", "is_failed"))
-        return out
+        split = F.explode(F.array(*[
+            F.struct(F.lit(m).alias("model"), F.col(f"{m}_weight").alias("weight"))
+            for m in FRACTIONAL])).alias("_m")
+        fractional = self.eligible_pairs().select("*", split).select(
+            "_m.model", "conversion_kind", "conversion_id", "account_id", "conversion_ts",
+            "visit_id", F.col("visit_ts").alias("touch_ts"), "_m.weight", "amount",
+            "is_approved", "is_failed")
+        return self.single_touch().unionByName(fractional)
 
     def _fractional_touch_credit(self) -> DataFrame:
         """Per touch (visit_id): linear and time-decay measures.

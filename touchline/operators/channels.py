@@ -50,10 +50,10 @@ def _rule_condition(rule: dict, family: str, ref_known: Column) -> Column:
         if value is not None:
             cond = cond & F.coalesce(F.col(template.format(f=family)) == F.lit(value), F.lit(False))
     if rule.get("phrase_part") is not None:
-        cond = cond & F.coalesce(F.contains(F.col(f"{family}_ad_phrase"), F.lit(rule["phrase_part"])),
-                                 F.lit(False))
+        phrase = content_phrase_columns()[f"{family}_phrase"]
+        cond = cond & F.coalesce(F.contains(phrase, F.lit(rule["phrase_part"])), F.lit(False))
     domains = rule.get("internal_domains")
-    if domains:
+    if domains is not None:
         cond = cond & F.coalesce(F.col(f"{family}_referrer_domain").isin(list(domains)),
                                  F.lit(False))
     return cond
@@ -91,11 +91,16 @@ def first_ref_tags(visits: DataFrame) -> DataFrame:
     )
 
 
-def with_channels(visits: DataFrame, referrers: DataFrame, rules: list[dict]) -> DataFrame:
+def with_channels(visits: DataFrame, referrers: DataFrame, rules: list[dict],
+                  keep=lambda df: df) -> DataFrame:
     """Add last/first referral labels, channels and the significance and
-    paid-search flags to visits that already carry ``identity``."""
+    paid-search flags to visits that already carry ``identity``.
+
+    ``keep`` may write the first tags: Spark splits a hot identity's visits in
+    the join only when the other side is read from files.
+    """
     v = visits.withColumn("_jkey", journey_key(F.col("identity"), F.col("visit_id")))
-    v = v.join(first_ref_tags(v), "_jkey", "left")
+    v = v.join(keep(first_ref_tags(v)), "_jkey", "left")
     last_dict = referrers.select(F.col("identifier").alias("ref_tag"),
                                  F.col("ref_label").alias("last_ref_label"))
     first_dict = referrers.select(F.col("identifier").alias("first_ref_tag"),
@@ -174,16 +179,20 @@ def with_content_phrase(visits: DataFrame) -> DataFrame:
     return visits.select("*", *[c.alias(n) for n, c in content_phrase_columns().items()])
 
 
+def clicked_ad(f: str) -> Column:
+    """The ad id clicked on a paid-search visit; '' and '0' are no id."""
+    paid = F.col("is_paid_direct") if f == "last" else F.col("first_is_paid_direct")
+    banner = F.col(f"{f}_banner_id")
+    return F.when(paid & banner.isNotNull() & ~banner.isin("", "0"), banner)
+
+
 def with_creative(visits: DataFrame, titles: DataFrame) -> DataFrame:
     """Add level 5: the clicked ad id ('' and '0' are no id) and its title
     history, for paid-search visits of each family only."""
     t = titles.select(F.col("ad_id").cast("string").alias("tid"), "title_history")
     v = visits
     for f in FAMILIES:
-        paid = F.col("is_paid_direct") if f == "last" else F.col("first_is_paid_direct")
-        banner = F.col(f"{f}_banner_id")
-        v = v.withColumn(f"{f}_ad_id", F.when(paid & banner.isNotNull() & ~banner.isin("", "0"),
-                                              banner))
+        v = v.withColumn(f"{f}_ad_id", clicked_ad(f))
         v = v.join(t.select(F.col("tid").alias(f"{f}_ad_id"),
                             F.col("title_history").alias(f"{f}_ad_title")), f"{f}_ad_id", "left")
     return v

@@ -63,6 +63,16 @@ def load_visits(visit_log: DataFrame) -> DataFrame:
     return type_visits(deduped)
 
 
+def load_page_views(hit_log: DataFrame) -> DataFrame:
+    """One typed row per page view; copies supersede each other as those of visits do."""
+    hits = keep_latest(hit_log, ["watch_id"], F.col("batch_date"), F.col("ingest_seq"))
+    return hits.select(
+        "watch_id", "hit_time", F.to_date("hit_time").alias("dt"),
+        blank_to_null("client_id").alias("client_id"), blank_to_null("url").alias("url"),
+        signed_int("is_page_view", "smallint").alias("is_page_view"),
+        signed_int("not_bounce", "smallint").alias("not_bounce"), "batch_date", "ingest_seq")
+
+
 def _type_spend(raw: DataFrame, text_cols: Sequence[str]) -> DataFrame:
     micros = F.coalesce(signed_int("cost", "bigint"), F.lit(0).cast("bigint"))
     return raw.select(

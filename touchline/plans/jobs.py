@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT, Settings
 from touchline.operators import attribution, channels, creatives, identity, journeys
-from touchline.operators import loading, quality, reports
+from touchline.operators import insights, loading, quality, reports
 from touchline.plans.audit import quality_report
 from touchline.plans.mart import MartBuild
 from touchline.plans.nightly import nightly_refresh as refresh
-from touchline.session import checkpoint_dir
+from touchline.session import checkpoint_dir, materialize
 from touchline.sources import landed
 from touchline.sources.schemas import LANDED
 from touchline.streaming import jobs as stream_jobs
@@ -35,6 +35,11 @@ def load_visits(spark: SparkSession, folder: str) -> DataFrame:
     return _p(spark, folder).visits
 
 
+def load_page_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed page views, one row per view (latest landing wins)."""
+    return _p(spark, folder).page_views
+
+
 def load_ad_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Typed daily ad spend, one row per (date, ad)."""
     return _p(spark, folder).ad_costs
@@ -370,9 +375,64 @@ def classify_by_rule_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_rollups(spark: SparkSession, folder: str) -> DataFrame:
-    """Dashboard chart aggregates computed ahead of use."""
+    """Dashboard chart aggregates, computed ahead of use and stored."""
+    p = _p(spark, folder)
+    return materialize(reports.dashboard_rollups(p.credited), "rollups")
+
+
+# --- analyses -----------------------------------------------------------------
+def model_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue that moves between channels when last click is exchanged for another model."""
+    p = _p(spark, folder)
+    return insights.model_shift(p.ledger, p.classified)
+
+
+def audience_credit(spark: SparkSession, folder: str) -> DataFrame:
+    """Credit of every model by browser, country, city, device and language."""
+    p = _p(spark, folder)
+    return insights.audience_credit(p.attribution.credited_mart(p.classified_in_window))
+
+
+def credit_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Why conversions earn no channel credit, per day."""
+    p = _p(spark, folder)
+    return insights.credit_gaps(p.conversions, p.last_click, p.members, p.classified_in_window)
+
+
+def cohort_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue over the months after users came in, by month and channel of their first visit."""
+    p = _p(spark, folder)
+    return insights.cohort_revenue(p.classified_in_window, p.last_click, p.settings)
+
+
+def attribution_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Channel paths before conversions, with their conversions and revenue."""
+    p = _p(spark, folder)
+    return insights.attribution_paths(p.classified_in_window, p.conversions_by_identity)
+
+
+def reconcile_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Billed clicks against tracked visits, per day and ad."""
+    p = _p(spark, folder)
+    return insights.reconcile_clicks(p.ad_costs, p.classified_in_window, p.settings)
+
+
+def creative_gallery_modes(spark: SparkSession, folder: str) -> DataFrame:
+    """Live ads to optimise or to reactivate."""
+    return insights.creative_worklists(creative_gallery(spark, folder), _p(spark, folder).ad_costs)
+
+
+def preview_rule_change(spark: SparkSession, folder: str) -> DataFrame:
+    """What the draft rule table would change before it goes live."""
+    p = _p(spark, folder)
+    draft = channels.load_rules(spark.read.parquet(os.path.join(folder, "draft_rules.parquet")))
+    return insights.preview_rule_change(p.classified_in_window, p.last_click, draft)
+
+
+def page_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Views, entries, exits and credited conversions per site page."""
     p = _p(spark, folder)
-    return reports.dashboard_rollups(p.credited)
+    return insights.page_funnel(p.classified_in_window, p.page_views, p.last_click)
 
 
 # --- data quality -------------------------------------------------------------

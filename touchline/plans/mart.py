@@ -45,6 +45,10 @@ class MartBuild:
     def visits(self) -> DataFrame:
         return loading.load_visits(self.raw.visit_log)
 
+    @cached_property
+    def page_views(self) -> DataFrame:
+        return loading.load_page_views(self.raw.hit_log)
+
     @cached_property
     def ad_costs(self) -> DataFrame:
         return loading.load_ad_spend(self.raw.ad_spend)
@@ -112,8 +116,13 @@ class MartBuild:
     @cached_property
     def classified(self) -> DataFrame:
         """Every visit with identity, referral labels, channels and flags."""
-        v = identity.with_identity(self.visits, self.households)
-        return self._keep(channels.with_channels(v, self.referrers, self.rules))
+        # Spark splits a hot browser's visits in this join only if the other side is read from files.
+        v = identity.with_identity(self.visits, self._keep(self.households))
+        return self._keep(channels.with_channels(v, self.referrers, self.rules, self._keep))
+
+    @cached_property
+    def classified_in_window(self) -> DataFrame:
+        return self.classified.where(self._in_window())
 
     @cached_property
     def enriched(self) -> DataFrame:
@@ -162,8 +171,13 @@ class MartBuild:
 
     @cached_property
     def attribution(self) -> attribution.Attribution:
-        """Attribution over the narrow touch set (no report columns)."""
-        touches = self.classified.where(self._in_window()).select(
+        """Attribution over the narrow touch set (no report columns).
+
+        Only identities made of accounts can convert, so other visits, most
+        of the log, are left out of the journey scans.
+        """
+        linked = F.col("identity_source").isin("mongo", "mongo_household")
+        touches = self.classified_in_window.where(linked).select(
             "visit_id", "visit_ts", "identity", "is_significant")
         return self.attribution_over(touches)
 
@@ -180,3 +194,7 @@ class MartBuild:
     @cached_property
     def single_touch_ledger(self) -> DataFrame:
         return self.attribution.single_touch()
+
+    @cached_property
+    def last_click(self) -> DataFrame:
+        return self.single_touch_ledger.where(F.col("model") == "last_click")

@@ -43,6 +43,10 @@ class LandedTables:
     def visit_log(self) -> DataFrame:
         return self._read("visit_log")
 
+    @cached_property
+    def hit_log(self) -> DataFrame:
+        return self._read("hit_log")
+
     @cached_property
     def visitor_params(self) -> DataFrame:
         return self._read("visitor_params")

@@ -40,6 +40,12 @@ VISIT_LOG = StructType(
     + [StructField("batch_date", DateType()), StructField("ingest_seq", LongType())]
 )
 
+HIT_LOG = StructType(
+    _s("watch_id") + [StructField("hit_time", TimestampNTZType())]
+    + _s("client_id", "url", "is_page_view", "not_bounce")
+    + [StructField("batch_date", DateType()), StructField("ingest_seq", LongType())]
+)
+
 VISITOR_PARAMS = StructType(
     [StructField("obs_date", DateType())] + _s("client_id", "param_key", "param_value")
 )
@@ -116,6 +122,7 @@ QUALITY_HISTORY = StructType([
 
 LANDED = {
     "visit_log": VISIT_LOG,
+    "hit_log": HIT_LOG,
     "visitor_params": VISITOR_PARAMS,
     "account_docs": ACCOUNT_DOCS,
     "payment_docs": PAYMENT_DOCS,
