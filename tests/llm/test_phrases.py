@@ -51,6 +51,24 @@ def test_matches_plain_search(spark, monkeypatch, block):
     assert {r.doc_id for r in kept.collect()} == {i for i, r in got.items() if not r.contaminated}
 
 
+def test_many_short_items(spark):
+    """Items that arrive in several batches still give one row for each document."""
+    items = [(i, f"term{i} stands here") for i in range(23)]
+    texts = [" and ".join(t for _, t in items), items[4][1], "nothing of it", items[21][1] + " " + items[2][1]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "5")
+    try:
+        got = phrases.find_passages(docs, bench).collect()
+    finally:
+        spark.conf.set(key, before)
+    assert sorted(r.doc_id for r in got) == list(range(len(texts)))
+    for r in got:
+        assert tuple(r)[1:6] == plain(texts[r.doc_id], items)
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")

@@ -114,12 +114,11 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW,
                                          np.frombuffer(row["first"], np.int64), window)
                 yield _search(row, *seen[key], slack)
 
-    # Every block of items is searched in every segment; there is one block up to BLOCK_BYTES.
-    found = index.crossJoin(packed).mapInArrow(search, _FOUND)
-    found = found.groupBy("segment", "row").agg(
+    # Every block of items is searched in every segment. Arrow batches cut blocks too, so that
+    # even few bytes may be several blocks; a document's finds are put together in any case.
+    found = index.crossJoin(packed).mapInArrow(search, _FOUND).groupBy("segment", "row").agg(
         F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"),
-        *[F.flatten(F.collect_list(c)).alias(c) for c in ("starts", "ends", "items", "near")]
-    ) if blocks > 1 else found
+        *[F.flatten(F.collect_list(c)).alias(c) for c in ("starts", "ends", "items", "near")])
     names = F.array_sort(F.array_distinct("items"))
     runs = F.array_sort(F.arrays_zip("starts", "ends"))
     hit = F.aggregate(runs, F.struct(F.lit(0).alias("n"), F.lit(0).alias("to")), lambda a, r: F.struct(
