@@ -42,26 +42,12 @@ UNKNOWN = -(1 << 40)
 _SKETCH = "doc_id long, n long, low long, high long, prefix array<long>, bits array<long>, below array<long>"
 
 
-def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Fingerprints of the shingles of all texts, and the first of each text."""
-    data, at = w.buffer_of(texts)
-    data = w.LOWER[data]
-    starts, ends, first = w.spans(w.PLAIN[data], at)
-    hashes = w.fingerprints(w.byte_codes(data), starts, ends)
-    count = np.diff(first)
-    room = np.where(count > 0, np.maximum(count - WORDS + 1, 1), 0)
-    offset = np.concatenate([[0], np.cumsum(room)])
-    begin = np.arange(offset[-1]) + np.repeat(first[:-1] - offset[:-1], room)
-    end = begin + np.repeat(np.minimum(count, WORDS), room)
-    return w.fingerprints(w.running_codes(hashes), begin, end), offset
-
-
 def _common(docs: DataFrame) -> np.ndarray:
     """Marks the counters of shingles that are far more frequent than others in some task."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int32)
         for batch in w.slices(batches):
-            total += np.bincount((_shingles(batch.column(0))[0] % np.uint64(COUNTERS)).astype(np.int64),
+            total += np.bincount((w.shingles(batch.column(0), WORDS)[0] % np.uint64(COUNTERS)).astype(np.int64),
                                  minlength=COUNTERS).astype(np.int32)
         often = np.flatnonzero(total > 32 + 4 * total.mean())
         yield pa.RecordBatch.from_arrays([pa.array(often)], names=["place"])
@@ -83,7 +69,7 @@ def _sketches(docs: DataFrame, like: int) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = np.unpackbits(shared.value)
         for batch in w.slices(batches):
-            hashes, first = _shingles(batch.column(1))
+            hashes, first = w.shingles(batch.column(1), WORDS)
             keys = (hashes >> np.uint64(1)) | (common[(hashes % np.uint64(COUNTERS)).astype(np.int64)]
                                                .astype(np.uint64) << np.uint64(63))
             spread = w.mixed(keys)
@@ -120,7 +106,7 @@ def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         for batch in batches:
             kept = batch.filter(pa.array(known[batch.column(2).to_numpy()]))
             for part in w.slices(iter([kept])):
-                hashes, first = _shingles(part.column(1))
+                hashes, first = w.shingles(part.column(1), WORDS)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).cast(pa.int64()), pa.array(
                         [np.unique(hashes[a:b]).tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())],

@@ -130,6 +130,23 @@ def windows(hashes: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray,
     return starts, fingerprints(running_codes(hashes), starts, starts + n)
 
 
+def shingles(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints of all runs of ``n`` words of each text, and the first of each text.
+
+    Words are taken in lower case (A-Z only). A text with fewer words, but not none, is one run.
+    """
+    data, at = buffer_of(texts)
+    data = LOWER[data]
+    starts, ends, first = spans(PLAIN[data], at)
+    hashes = fingerprints(byte_codes(data), starts, ends)
+    count = np.diff(first)
+    room = np.where(count > 0, np.maximum(count - n + 1, 1), 0)
+    offset = np.concatenate([[0], np.cumsum(room)])
+    begin = np.arange(offset[-1]) + np.repeat(first[:-1] - offset[:-1], room)
+    end = begin + np.repeat(np.minimum(count, n), room)
+    return fingerprints(running_codes(hashes), begin, end), offset
+
+
 def repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Marks of the keys found twice or more, and of those that an equal key precedes."""
     ordered = np.sort(keys)
