@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pytest
+
+from tests.landed import visit, write_tables
 from touchline.operators import channels
+from touchline.plans import jobs
 
 
 def test_extra_rule_conditions(spark):
@@ -29,3 +35,15 @@ def test_extra_rule_conditions(spark):
            for r in channels.classify_with_rules(visits, referrers, rules).collect()}
     assert got == {"1": ("Organic DE", True), "2": ("Organic", True),
                    "3": ("Internal", False), "4": ("Referral", True)}
+
+
+def test_a_stored_rule_keeps_conditions_beyond_the_declared_layout(spark, tmp_path):
+    folder = write_tables(spark, str(tmp_path), visit_log=[
+        visit("1", dt.datetime(2025, 9, 1), "a", last_ad_phrase="buy shoes"), visit("2", dt.datetime(2025, 9, 1), "a")])
+    rules = "rule_order int, ad_phrase string, channel string, is_significant boolean, is_paid_direct boolean"
+    spark.createDataFrame([(1, "buy shoes", "Shoes", True, False)], rules).write.parquet(f"{folder}/channel_rules.parquet")
+    assert {r.visit_id: r.channel for r in jobs.classify_by_rule_table(spark, folder).collect()} == {"1": "Shoes", "2": None}
+    spark.createDataFrame([(1, "red", "Red", True, False)], rules.replace("ad_phrase", "shoe_colour")).write.parquet(
+        f"{folder}/odd/channel_rules.parquet")
+    with pytest.raises(ValueError, match="shoe_colour"):
+        jobs.classify_by_rule_table(spark, f"{folder}/odd")

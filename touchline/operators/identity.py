@@ -19,18 +19,22 @@ from touchline.functions.parsing import prefixed
 ACCOUNT_PARAM = "UserID"
 
 
-def device_links(visitor_params: DataFrame) -> DataFrame:
-    """Distinct (client_id, account_id) pairs from signed-in visitor parameters."""
+def observed_links(visitor_params: DataFrame) -> DataFrame:
+    """(client_id, account_id, obs_date) of every signed-in visitor parameter."""
     return (
         visitor_params
         .where((F.col("param_key") == ACCOUNT_PARAM)
                & F.col("param_value").isNotNull() & (F.col("param_value") != "")
                & F.col("client_id").isNotNull() & (F.col("client_id") != ""))
-        .select("client_id", F.col("param_value").alias("account_id"))
-        .distinct()
+        .select("client_id", F.col("param_value").alias("account_id"), "obs_date")
     )
 
 
+def device_links(visitor_params: DataFrame) -> DataFrame:
+    """Distinct (client_id, account_id) pairs from signed-in visitor parameters."""
+    return observed_links(visitor_params).select("client_id", "account_id").distinct()
+
+
 def link_scan_start(last_full_scan: dt.date | None, settings: Settings = DEFAULT) -> dt.date:
     """First observation day to rescan: recent days normally, everything when
     the last full scan is missing or too old."""

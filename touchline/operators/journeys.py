@@ -56,6 +56,20 @@ def with_journey(visits: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     )
 
 
+TRAFFIC_COLUMNS = ("visit_id", "visit_ts", "dt", "identity", "last_channel", "page_views", "visit_duration", "bounce")
+#: What the journey scan reads.
+SCANNED_COLUMNS = ("visit_id", "visit_ts", "identity", "is_significant", *[source for _, source in CARRIED])
+
+
+def with_new_user(visits: DataFrame) -> DataFrame:
+    """Adds ``is_new_user``, which marks the first of each identity's ``visits``."""
+    order = F.struct("visit_ts", numeric_id("visit_id"), "visit_id")
+    first = visits.groupBy(journey_key(F.col("identity"), F.col("visit_id"))).agg(
+        F.min_by("visit_id", order).alias("visit_id")).select("visit_id", F.lit(True).alias("_first"))
+    return visits.join(first, "visit_id", "left").withColumn(
+        "is_new_user", F.col("_first").isNotNull().cast("smallint")).drop("_first")
+
+
 JOURNEY_COLUMNS = ("visit_id", "identity", *[f"lsig_{n}" for n, _ in CARRIED], "is_new_user")
 
 

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, IntegralType, StringType, StructField, StructType
 
 from touchline.config import DEFAULT, Settings
 from touchline.functions.parsing import blank_to_null, iso_day, signed_int, unsigned_int
@@ -92,17 +94,47 @@ AD_SPEND_KEY = ("date", "ad_id")
 KEYWORD_SPEND_KEY = ("date", "campaign_name", "ad_group_name", "criterion")
 
 
+def type_ad_spend(ad_spend: DataFrame) -> DataFrame:
+    """Every landed copy of daily ad spend, typed."""
+    return _type_spend(ad_spend, ["campaign_name", "ad_group_name", "ad_id"])
+
+
+def type_keyword_spend(keyword_spend: DataFrame) -> DataFrame:
+    """Every landed copy of daily keyword spend, typed."""
+    return _type_spend(keyword_spend, ["campaign_name", "ad_group_name", "criterion", "criterion_type"])
+
+
 def load_ad_spend(ad_spend: DataFrame) -> DataFrame:
     """Typed daily ad spend, one row per (date, ad_id); NULL-key rows all kept."""
-    typed = _type_spend(ad_spend, ["campaign_name", "ad_group_name", "ad_id"])
-    return keep_latest(typed, AD_SPEND_KEY, F.col("report_date"), F.col("ingest_seq"))
+    return keep_latest(type_ad_spend(ad_spend), AD_SPEND_KEY, F.col("report_date"), F.col("ingest_seq"))
 
 
 def load_keyword_spend(keyword_spend: DataFrame) -> DataFrame:
     """Typed daily keyword spend, one row per (date, campaign, group, criterion)."""
-    typed = _type_spend(keyword_spend, ["campaign_name", "ad_group_name", "criterion",
-                                        "criterion_type"])
-    return keep_latest(typed, KEYWORD_SPEND_KEY, F.col("report_date"), F.col("ingest_seq"))
+    return keep_latest(type_keyword_spend(keyword_spend), KEYWORD_SPEND_KEY, F.col("report_date"), F.col("ingest_seq"))
+
+
+#: Texts that stand for a missing value in exports.
+MISSING_MARKS = ("", "nan", "NA", "n/a", "\\N", "-", "--")
+#: By landed table: the columns that its load turns into numbers or dates, and how.
+_SMALLINT, _INT, _BIGINT = (partial(signed_int, type_name=t) for t in ("smallint", "int", "bigint"))
+_SPEND_PARSED = {"day": iso_day, "campaign_id": partial(unsigned_int, type_name="bigint"), "impressions": _INT,
+                 "clicks": _INT, "cost": _BIGINT}
+PARSED = {"visit_log": dict.fromkeys(VISIT_SMALLINTS, _SMALLINT) | dict.fromkeys(VISIT_INTS, _INT),
+          "hit_log": dict.fromkeys(("is_page_view", "not_bounce"), _SMALLINT),
+          "ad_spend": _SPEND_PARSED, "keyword_spend": _SPEND_PARSED}
+
+
+def rejected_values(raw: DataFrame, table_name: str) -> DataFrame:
+    """Every text in a landed table that its load has to drop, copies and superseded rows included.
+
+    A missing-value mark is no loss.
+    """
+    lost = [F.when(F.col(c).isNotNull() & ~F.col(c).isin(*MISSING_MARKS) & parse(c).isNull(),
+                   F.struct(F.lit(c).alias("column_name"), F.col(c).alias("lost_value")))
+            for c, parse in PARSED[table_name].items()]
+    return (raw.select("ingest_seq", F.explode(F.array_compact(F.array(*lost))).alias("_lost"))
+            .select(F.lit(table_name).alias("table_name"), "ingest_seq", "_lost.column_name", "_lost.lost_value"))
 
 
 def high_water_mark(df: DataFrame, date_col: str, default: dt.date) -> Column:
@@ -172,17 +204,38 @@ def assert_unique(df: DataFrame, keys: Sequence[str], what: str) -> DataFrame:
     return df
 
 
-def conform(df: DataFrame, target) -> DataFrame:
-    """Bring a stored table to the current layout: retype columns with
-    ``try_cast`` and add missing ones as NULL, in the target's column order."""
-    have = set(df.columns)
-    cols = []
-    for field in target.fields:
-        if field.name in have:
-            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+def _converted(field: StructField, stored_type: DataType) -> Column:
+    """A stored column in its current type; NULL where the value has no place there."""
+    if isinstance(stored_type, StringType) and isinstance(field.dataType, IntegralType):
+        return signed_int(field.name, field.dataType.simpleString())
+    if isinstance(stored_type, StringType) and isinstance(field.dataType, DateType):
+        return iso_day(field.name)
+    return F.col(field.name).try_cast(field.dataType)
+
+
+def conform(df: DataFrame, target: StructType) -> DataFrame:
+    """Bring a stored table to the current layout.
+
+    Columns are retyped (texts by the strict rules of the loads) or added as NULL, and come in
+    the target's order. Columns that the layout no longer has are left out.
+    """
+    have = {f.name: f.dataType for f in df.schema.fields}
+    return df.select(*[
+        (_converted(f, have[f.name]) if f.name in have else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in target.fields])
+
+
+def lost_in_conform(df: DataFrame, target: StructType, table_name: str, keys: Sequence[str]) -> DataFrame:
+    """Every stored value that ``conform`` turns into NULL, with its row's key as text."""
+    have = {f.name: f.dataType for f in df.schema.fields}
+    retyped = [f for f in target.fields if f.name in have and have[f.name] != f.dataType]
+    lost = [F.when(F.col(f.name).isNotNull() & _converted(f, have[f.name]).isNull()
+                   & ~F.col(f.name).cast("string").isin(*MISSING_MARKS),
+                   F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).cast("string").alias("lost_value")))
+            for f in retyped] or [F.lit(None).cast("struct<column_name:string,lost_value:string>")]
+    key = key_text([F.col(k) for k in keys if k in have])
+    return (df.select(key.alias("key_value"), F.explode(F.array_compact(F.array(*lost))).alias("_lost"))
+            .select(F.lit(table_name).alias("table_name"), "key_value", "_lost.column_name", "_lost.lost_value"))
 
 
 def conform_report(stored: DataFrame, target, table_name: str) -> DataFrame:
@@ -196,8 +249,7 @@ def conform_report(stored: DataFrame, target, table_name: str) -> DataFrame:
     lost = []
     for f in target.fields:
         if f.name in have and have[f.name] != f.dataType:
-            old = F.col(f.name)
-            lost.append(F.count_if(old.isNotNull() & old.try_cast(f.dataType).isNull())
+            lost.append(F.count_if(F.col(f.name).isNotNull() & _converted(f, have[f.name]).isNull())
                         .alias(f.name))
         else:
             lost.append(F.lit(0).cast("bigint").alias(f.name))

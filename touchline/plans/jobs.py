@@ -7,6 +7,9 @@ These are the user-facing entry points; the nightly refresh in
 
 from __future__ import annotations
 
+import datetime as dt
+import functools
+import hashlib
 import os
 import uuid
 
@@ -15,10 +18,12 @@ from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT, Settings
 from touchline.operators import attribution, channels, creatives, identity, journeys
-from touchline.operators import insights, loading, quality, reports
+from touchline.operators import insights, loading, markov, quality, reports, traffic
 from touchline.plans.audit import quality_report
 from touchline.plans.mart import MartBuild
 from touchline.plans.nightly import nightly_refresh as refresh
+from touchline.plans.nightly import publish, read_published
+from touchline.plans.store import NightlyStore
 from touchline.session import checkpoint_dir, materialize
 from touchline.sources import landed
 from touchline.sources.schemas import LANDED
@@ -29,6 +34,11 @@ def _p(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> MartBu
     return MartBuild(spark, folder, settings)
 
 
+def _warehouse(spark: SparkSession, folder: str) -> str:
+    """Where tables built from ``folder`` last, so that a later run finds them."""
+    return os.path.join(checkpoint_dir(spark), "warehouse", hashlib.sha256(folder.encode()).hexdigest()[:16])
+
+
 # --- landing and snapshots ---------------------------------------------------
 def load_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Typed visits, one row per visit id (latest landing wins)."""
@@ -119,12 +129,13 @@ def unique_key_violations(spark: SparkSession, folder: str) -> DataFrame:
 # --- channels and dimensions -------------------------------------------------
 def classify_channels(spark: SparkSession, folder: str) -> DataFrame:
     """Last and first channel per visit."""
-    return _p(spark, folder).classified.select(*channels.CHANNEL_COLUMNS)
+    return _p(spark, folder).labelled.select(*channels.CHANNEL_COLUMNS)
 
 
 def resolve_campaign(spark: SparkSession, folder: str) -> DataFrame:
     """Last and first campaign label per visit."""
-    return _p(spark, folder).enriched.select("visit_id", "last_campaign", "first_campaign")
+    p = _p(spark, folder)
+    return p.with_levels(p.labelled).select("visit_id", "last_campaign", "first_campaign")
 
 
 def resolve_content_phrase(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,14 +146,21 @@ def resolve_content_phrase(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolve_creative(spark: SparkSession, folder: str) -> DataFrame:
     """Clicked ad id and title history of paid-search visits."""
-    return _p(spark, folder).enriched.select("visit_id", "last_ad_id", "first_ad_id",
-                                             "last_ad_title", "first_ad_title")
+    p = _p(spark, folder)
+    return p.with_levels(p.labelled).select("visit_id", "last_ad_id", "first_ad_id", "last_ad_title", "first_ad_title")
 
 
 def journey_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """Carried-forward last significant dimensions and the new-user flag."""
     p = _p(spark, folder)
-    return journeys.journey_dimensions(p.enriched, p.settings)
+    scanned = materialize(p.with_levels(p.labelled).select(*journeys.SCANNED_COLUMNS), "journeys")
+    return journeys.journey_dimensions(scanned, p.settings)
+
+
+def rejected_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Every exported value that the typed loads had to drop."""
+    raw = _p(spark, folder).raw
+    return functools.reduce(DataFrame.union, [loading.rejected_values(getattr(raw, t), t) for t in loading.PARSED])
 
 
 def sync_campaign_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,7 +218,7 @@ def campaign_scope(spark: SparkSession, folder: str) -> DataFrame:
 def creative_as_of_click(spark: SparkSession, folder: str) -> DataFrame:
     """The ad version live on each paid-search visit's date."""
     p = _p(spark, folder)
-    v = p.enriched.where(journeys.in_report_window(F.col("visit_ts"), p.settings))
+    v = p.with_levels(p.labelled.where(journeys.in_report_window(F.col("visit_ts"), p.settings)))
     return creatives.creative_as_of(v, p.ad_versions)
 
 
@@ -287,7 +305,7 @@ def compare_models(spark: SparkSession, folder: str) -> DataFrame:
 
 def traffic_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Traffic figures per day and channel."""
-    return reports.traffic_kpis(_p(spark, folder).mart)
+    return reports.traffic_kpis(_p(spark, folder).traffic)
 
 
 def revenue_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -316,7 +334,7 @@ def unit_costs(spark: SparkSession, folder: str) -> DataFrame:
 
 def time_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """Visits and distinct users per day, week and month."""
-    return reports.time_buckets(_p(spark, folder).mart)
+    return reports.time_buckets(_p(spark, folder).traffic)
 
 
 def utm_drilldown(spark: SparkSession, folder: str) -> DataFrame:
@@ -327,17 +345,17 @@ def utm_drilldown(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_user_sparkline(spark: SparkSession, folder: str) -> DataFrame:
     """Exact distinct users per day and for the whole period."""
-    return reports.distinct_user_sparkline(_p(spark, folder).mart)
+    return reports.distinct_user_sparkline(_p(spark, folder).traffic)
 
 
 def approx_daily_users(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct users per day."""
-    return reports.approx_daily_users(_p(spark, folder).mart)
+    return reports.approx_daily_users(_p(spark, folder).traffic)
 
 
 def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate duration quantiles per channel."""
-    return reports.approx_duration_quantiles(_p(spark, folder).mart)
+    return reports.approx_duration_quantiles(_p(spark, folder).traffic)
 
 
 def period_over_period(spark: SparkSession, folder: str) -> DataFrame:
@@ -375,9 +393,10 @@ def classify_by_rule_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_rollups(spark: SparkSession, folder: str) -> DataFrame:
-    """Dashboard chart aggregates, computed ahead of use and stored."""
-    p = _p(spark, folder)
-    return materialize(reports.dashboard_rollups(p.credited), "rollups")
+    """Dashboard chart aggregates, computed ahead of use and stored where charts find them."""
+    warehouse = _warehouse(spark, folder)
+    publish(reports.dashboard_rollups(_p(spark, folder).credited), warehouse, "rollups", uuid.uuid4().hex[:12])
+    return read_published(spark, warehouse, "rollups")
 
 
 # --- analyses -----------------------------------------------------------------
@@ -435,6 +454,28 @@ def page_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return insights.page_funnel(p.classified_in_window, p.page_views, p.last_click)
 
 
+def markov_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Last-click revenue shared by how much conversion falls when a channel is removed."""
+    p = _p(spark, folder)
+    approved = (F.col("conversion_kind") == "payment") & F.col("is_approved")
+    return markov.markov_attribution(p.classified_in_window, p.conversions_by_identity.where(approved),
+                                     p.last_click.where(approved), p.settings, keep=materialize)
+
+
+def traffic_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a channel's visits are out of line with the four weeks before."""
+    p = _p(spark, folder)
+    return traffic.traffic_anomalies(p.traffic, p.settings)
+
+
+def rolling_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily, weekly and monthly users per channel, from stored daily parts."""
+    p = _p(spark, folder)
+    path = os.path.join(_warehouse(spark, folder), "daily_users")
+    traffic.store_daily_users(p.traffic, path, traffic.next_night(spark, path))
+    return traffic.rolling_active_users(traffic.stored_daily_users(spark, path), p.settings)
+
+
 # --- data quality -------------------------------------------------------------
 def _mart_checks(p: MartBuild) -> DataFrame:
     return p.mart
@@ -518,18 +559,26 @@ def stream_link_discovery(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- maintenance and orchestration --------------------------------------------
 def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """How each stored raw table maps onto the current declared layout."""
-    out = None
+    """Brings stored raw tables to the declared layout, and tells what became of each column."""
+    warehouse, run, found = _warehouse(spark, folder), uuid.uuid4().hex[:12], []
     for name in ("visit_log", "ad_spend", "keyword_spend", "ad_snapshots"):
-        path = os.path.join(folder, f"{name}.parquet")
-        stored = (spark.read.parquet(path) if landed.stored(spark, path)
-                  else spark.createDataFrame([], LANDED[name]))
-        part = loading.conform_report(stored, LANDED[name], name)
-        out = part if out is None else out.unionByName(part)
-    return out
+        written = landed.LandedTables(spark, folder).as_stored(name)
+        publish(loading.conform(written, LANDED[name]), warehouse, f"conformed_{name}", run)
+        found.append(loading.conform_report(written, LANDED[name], name))
+    return functools.reduce(DataFrame.unionByName, found)
+
+
+def replay_nightly_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """What every night's landing added to and replaced in the lasting tables, from the first night on."""
+    raw = landed.LandedTables(spark, folder)
+    store = NightlyStore(spark, os.path.join(checkpoint_dir(spark), "replay", uuid.uuid4().hex))
+    last = raw.visit_log.agg(F.max("batch_date")).first()[0]
+    # Two runs, so that the second one has stored tables to continue from.
+    for until in ([last - dt.timedelta(days=30)] if last else []) + [None]:
+        store.land(raw, until)
+    return store.ledger().select("run_date", "table_name", "received", "added", "replaced", "total")
 
 
 def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """One full nightly refresh into a fresh warehouse under the checkpoint folder."""
-    warehouse = os.path.join(checkpoint_dir(spark), "warehouse", uuid.uuid4().hex)
-    return refresh(spark, folder, warehouse)
+    """The nightly refresh, continuing from the last one over the same folder."""
+    return refresh(spark, folder, _warehouse(spark, folder))

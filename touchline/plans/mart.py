@@ -25,6 +25,9 @@ from touchline.operators import journeys, loading
 from touchline.session import materialize
 from touchline.sources.landed import LandedTables
 
+#: Exported columns that no report reads, long page addresses among them. The visits table has them.
+UNREPORTED = ("start_url", "goals_id", "client_time_zone", "cookie_enabled", "javascript_enabled")
+
 
 class MartBuild:
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULT,
@@ -108,29 +111,48 @@ class MartBuild:
     def images(self) -> DataFrame:
         return creatives.latest_images(self.raw.image_docs)
 
+    @cached_property
+    def quality_history(self) -> DataFrame:
+        return self.raw.quality_history
+
     # --- the enriched visit ------------------------------------------------
     @cached_property
     def rules(self) -> list[dict]:
-        return channels.load_rules(self.raw.channel_rules)
+        """With the conditions that the stored table has, also those beyond the declared layout."""
+        return channels.load_rules(self.raw.as_stored("channel_rules"))
 
     @cached_property
-    def classified(self) -> DataFrame:
-        """Every visit with identity, referral labels, channels and flags."""
+    def labelled(self) -> DataFrame:
+        """Every visit with identity, referral labels, channels and flags, for a single reader."""
         # Spark splits a hot browser's visits in this join only if the other side is read from files.
-        v = identity.with_identity(self.visits, self._keep(self.households))
-        return self._keep(channels.with_channels(v, self.referrers, self.rules, self._keep))
+        v = identity.with_identity(self.visits.drop(*UNREPORTED), self._keep(self.households))
+        return channels.with_channels(v, self.referrers, self.rules, self._keep)
+
+    @cached_property
+    def classified(self) -> DataFrame:
+        """The labelled visits, written once for all readers."""
+        return self._keep(self.labelled)
 
     @cached_property
     def classified_in_window(self) -> DataFrame:
         return self.classified.where(self._in_window())
 
+    @cached_property
+    def traffic(self) -> DataFrame:
+        """What traffic reports need of in-window visits; no creative or cost is looked up for them."""
+        v = self._keep(self.labelled.where(self._in_window()).select(*journeys.TRAFFIC_COLUMNS))
+        return journeys.with_new_user(v)
+
+    def with_levels(self, visits: DataFrame) -> DataFrame:
+        """Adds campaign, content, phrase and creative to classified visits."""
+        v = channels.with_campaign(visits, self.campaigns)
+        v = channels.with_content_phrase(v)
+        return channels.with_creative(v, self.title_history)
+
     @cached_property
     def enriched(self) -> DataFrame:
         """Every visit with identity, channels and the five dimension levels."""
-        v = channels.with_campaign(self.classified, self.campaigns)
-        v = channels.with_content_phrase(v)
-        v = channels.with_creative(v, self.title_history)
-        return self._keep(v)
+        return self._keep(self.with_levels(self.classified))
 
     @cached_property
     def mart(self) -> DataFrame:

@@ -39,6 +39,11 @@ class LandedTables:
     def _read(self, name: str) -> DataFrame:
         return read_landed(self.spark, self.folder, name)
 
+    def as_stored(self, name: str) -> DataFrame:
+        """A table with all columns that its files have; empty as declared without files."""
+        path = os.path.join(self.folder, f"{name}.parquet")
+        return self.spark.read.parquet(path) if stored(self.spark, path) else self._read(name)
+
     @cached_property
     def visit_log(self) -> DataFrame:
         return self._read("visit_log")
