@@ -87,3 +87,21 @@ def test_no_labels_and_no_rows(spark, tables):
     assert {r.predicted for r in toxicity.score_toxicity(docs, toxicity.fit(docs, none)).collect()} == {0}
     assert {r.predicted for r in line_quality.score_quality(docs, line_quality.fit(docs, none)).collect()} == {1}
     assert toxicity.score_toxicity(docs.limit(0), toxicity.fit(docs.limit(0), labels)).count() == 0
+
+
+def test_scores_are_the_noisy_or_of_all_sentences(spark):
+    """Every sentence counts, also quiet ones, and bytes that are no UTF-8 stop nothing."""
+    draw = np.random.default_rng(3)
+    model = np.append(draw.exponential(0.3, 1 << toxicity.BITS), -2.5).astype(np.float32)
+    texts = [" ".join(f"w{x}" for x in draw.integers(0, 99, 4)) + ". " for _ in range(40)]
+    docs = spark.createDataFrame([(k, "".join(texts[:k])) for k in range(40)], "doc_id long, text string")
+    one = {r.doc_id: r.score for r in toxicity.score_toxicity(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect()}
+    for r in toxicity.score_toxicity(docs, model).collect():
+        assert r.score == pytest.approx(1 - np.prod([1 - one[k] for k in range(r.doc_id)]), abs=1e-5)
+    long = spark.createDataFrame([(1, "" if k else "zz. " * 100_000) for k in range(2)], "doc_id long, text string")
+    none = np.append(np.zeros(1 << toxicity.BITS), -5).astype(np.float32)
+    assert {r.score for r in toxicity.score_toxicity(long, none).collect()} == {0}  # length is no evidence
+    broken = spark.sql("SELECT 1L AS doc_id, CAST(X'676FFF676F2E' AS STRING) AS text")
+    loud = np.append(np.full(1 << toxicity.BITS, 9), -5).astype(np.float32)
+    assert toxicity.score_toxicity(broken, loud).first().offending == ["go�go"]

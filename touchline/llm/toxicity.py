@@ -28,8 +28,6 @@ BEGINNINGS = (4, 6)
 #: Training documents that must have a word before it counts.
 LEAST_DOCUMENTS = 4
 PASSES = 8
-#: Sentences with lower log odds count as clean, or thousands of them would add up.
-QUIET = -2.0
 BATCH = 64
 
 _ENDS = np.zeros(256, bool)
@@ -117,21 +115,22 @@ def score_toxicity(docs: DataFrame, model: np.ndarray, folds: int = 5) -> DataFr
     """The toxicity of each row of ``docs`` (doc_id, text; others are ignored).
 
     Returns doc_id, held_out, score, predicted, and the sentences that are more likely toxic
-    than not. A null or empty text has no sentence and scores 0; a null id is held out.
+    than not, with bytes that are no UTF-8 replaced. A null or empty text has no sentence and
+    scores 0; a null id is held out.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, bias = shared.value[:-1], shared.value[-1]
+        weights, bias = shared.value[:-1], float(shared.value[-1])
         for batch in w.slices(batches):
             numbers, first_word, first, data, begin, end = _sentences(batch.column(2))
             z = _sums(weights[numbers], first_word) + bias
-            z[z < QUIET] = -40
-            total = 1 - np.exp(-_sums(np.logaddexp(0, z), first))
+            # What a sentence without any evidence adds is taken off, or a long text would be toxic by length.
+            total = 1 - np.exp(-_sums(np.logaddexp(0, z) - np.logaddexp(0, bias), first))
             found: list[list[str]] = [[] for _ in range(batch.num_rows)]
             bad = np.flatnonzero(z > 0)
             for i, text in zip(bad.tolist(), (np.searchsorted(first, bad, "right") - 1).tolist()):
-                found[text].append(data[begin[i]:end[i]].tobytes().decode().strip())
+                found[text].append(data[begin[i]:end[i]].tobytes().decode(errors="replace").strip())
             total = np.clip(total, 0, 1)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).cast(pa.int64()), batch.column(1), pa.array(total),
