@@ -324,9 +324,11 @@ SLICE_FILTERS = {
 
 def slice_metrics(credited: DataFrame, metric: str, dimension: str,
                   filters: Mapping[str, Sequence] | None = None,
-                  period: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+                  period: tuple[dt.date, dt.date] | None = None, model: str = "last_click") -> DataFrame:
     """A chosen metric by a chosen dimension under any mix of filters.
 
+    Revenue, payments and registrations are those that attribution ``model`` credits.
+
     ``dimension`` and filter keys are the names of ``SLICE_FILTERS`` (or mart
     columns); ``period`` is a half-open [start, end) date range.
     """
@@ -339,9 +341,9 @@ def slice_metrics(credited: DataFrame, metric: str, dimension: str,
         "visits": F.count("*"),
         "users": F.count_distinct(user_key()),
         "new_users": F.sum("is_new_user"),
-        "revenue": F.sum("payments_approved_sum"),
-        "payments": F.sum("payments_approved_count"),
-        "registrations": F.sum("registrations_count"),
+        "revenue": F.sum(f"payments_approved_sum{SUFFIX[model]}"),
+        "payments": F.sum(f"payments_approved_count{SUFFIX[model]}"),
+        "registrations": F.sum(f"registrations_count{SUFFIX[model]}"),
         "cost": F.sum("ad_cost_per_visit"),
         "bounce_rate": ratio(F.sum("bounce"), F.count("bounce")),
         "mean_duration": F.avg("visit_duration"),

@@ -1,13 +1,15 @@
 """Streaming landings with restartable, idempotent sinks.
 
-Each stream keeps its state in Spark's state store (one entry per key, so a
-superseded copy never adds state), writes every micro-batch's updated keys
-with ``foreachBatch`` into ``<root>/sink/epoch=<id>`` (overwritten on
-replay, so a restart after a stop neither loses nor duplicates rows), and
-checkpoints progress in ``<root>/checkpoint``. Readers take, per key, the
-row of the newest epoch: the aggregated state is monotone, so that row is
-the final answer. ``run`` processes everything available and stops; calling
-it again with the same root resumes from the last processed input.
+Every micro-batch is written with ``foreachBatch`` into ``<root>/sink/epoch=<id>``
+(overwritten on replay, so a restart after a stop neither loses nor duplicates
+rows), and progress is kept in ``<root>/checkpoint``. ``run`` processes everything
+available and stops; calling it again with the same root resumes from the last
+processed input.
+
+Visits keep no state at all: batches are appended, a reader takes the latest copy
+of each visit, and now and then all copies so far are merged, so that superseded
+ones are not read for ever. Payments and links keep one small state entry per key,
+and readers take, per key, the row of the newest epoch.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from touchline.config import DEFAULT, Settings
 from touchline.functions.parsing import local_time
 from touchline.operators import accounts, channels, identity, loading
 from touchline.session import checkpoint_dir
+from touchline.sources.landed import stored
 from touchline.sources.schemas import LANDED
 
 
@@ -44,13 +47,16 @@ def stream_source(spark: SparkSession, folder: str, name: str,
 
 
 def run(stream: DataFrame, root: str, output_mode: str = "update",
-        transform: Callable[[DataFrame], DataFrame] | None = None) -> None:
-    """Run ``stream`` over all available input into ``root``; resumable."""
+        transform: Callable[[DataFrame], DataFrame] | None = None,
+        written: Callable[[int], None] | None = None) -> None:
+    """Run ``stream`` over all available input into ``root``; resumable. ``written`` gets each epoch."""
     sink = os.path.join(root, "sink")
 
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
         out = transform(batch) if transform else batch
         out.write.mode("overwrite").parquet(os.path.join(sink, f"epoch={epoch_id}"))
+        if written:
+            written(epoch_id)
 
     query = (stream.writeStream.outputMode(output_mode).foreachBatch(write_epoch)
              .option("checkpointLocation", os.path.join(root, "checkpoint"))
@@ -71,32 +77,55 @@ def fresh_root(spark: SparkSession, name: str) -> str:
 
 
 # --- visits -------------------------------------------------------------------
-def best_visit_copies(raw_visits: DataFrame) -> DataFrame:
-    """Streaming state: per visit id only its best copy (latest batch, then
-    earliest landed), so superseded copies are dropped from state."""
-    row = F.struct(*[F.col(c) for c in raw_visits.columns])
-    rank = F.struct(F.col("batch_date"), (-F.col("ingest_seq")).alias("first"))
-    return raw_visits.groupBy("visit_id").agg(F.max_by(row, rank).alias("row"))
-
-
 LANDING_COLUMNS = ("visit_id", "visit_ts", "dt", "client_id", "user_hash", "page_views",
                    "visit_duration", "batch_date", "ingest_seq")
+#: So many micro-batches are merged by visit id.
+MERGE_EVERY = 20
+
+
+def latest_copies(copies: DataFrame) -> DataFrame:
+    """Each visit's copy from the latest export, then the earliest landed."""
+    return loading.keep_latest(copies, ["visit_id"], F.col("batch_date"), F.col("ingest_seq"))
+
+
+def landed_visits(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
+    """All visits in ``root``, from the last merge (one earlier than epoch ``before``) and the batches after it."""
+    copies, merged_path = spark.read.parquet(os.path.join(root, "sink")), os.path.join(root, "merged")
+    if stored(spark, merged_path):
+        merged = spark.read.parquet(merged_path)
+        if before is not None:
+            merged = merged.where(F.col("upto") < before)
+        last = merged.agg(F.max("upto")).first()[0]
+        if last is not None:
+            copies = copies.where(F.col("epoch") > last).drop("epoch").unionByName(
+                merged.where(F.col("upto") == last).drop("upto"))
+    return latest_copies(copies.drop("epoch"))
+
+
+def append_visits(spark: SparkSession, folder: str, root: str, transform: Callable[[DataFrame], DataFrame],
+                  max_files_per_trigger: int = 100) -> DataFrame:
+    """Runs (or resumes) the visit stream: ``transform`` of each batch's latest copies is appended."""
+    def merge(epoch_id: int) -> None:
+        if (epoch_id + 1) % MERGE_EVERY == 0:
+            landed_visits(spark, root, before=epoch_id).write.mode("overwrite").parquet(
+                os.path.join(root, "merged", f"upto={epoch_id}"))
+
+    run(stream_source(spark, folder, "visit_log", max_files_per_trigger), root, "append",
+        lambda batch: transform(latest_copies(batch)), merge)
+    return landed_visits(spark, root)
 
 
-def land_visits(spark: SparkSession, folder: str, root: str) -> DataFrame:
+def land_visits(spark: SparkSession, folder: str, root: str, max_files_per_trigger: int = 100) -> DataFrame:
     """Run (or resume) the visit landing stream; return the landed visits."""
-    run(best_visit_copies(stream_source(spark, folder, "visit_log")), root)
-    best = newest_per_key(spark, root, ["visit_id"])
-    return loading.type_visits(best.select("row.*"))
+    return append_visits(spark, folder, root, loading.type_visits, max_files_per_trigger)
 
 
 def channel_visits(spark: SparkSession, folder: str, root: str) -> DataFrame:
     """Distinct visits per (day, last channel) of the visit stream.
 
-    Each micro-batch classifies the visits whose best copy changed (last
-    channel needs only the visit's own fields and the referral dictionary,
-    a static side of the stream); a re-exported visit is re-classified and
-    moves to its latest copy's day and channel.
+    Each micro-batch is classified as it comes (last channel needs only the visit's own fields
+    and the referral dictionary, a static side of the stream); a re-exported visit is classified
+    again and moves to its latest copy's day and channel.
     """
     referrers = accounts.referrer_dictionary(
         spark.read.schema(LANDED["account_docs"]).parquet(
@@ -104,13 +133,12 @@ def channel_visits(spark: SparkSession, folder: str, root: str) -> DataFrame:
     rules = channels.load_rules(spark.read.schema(LANDED["channel_rules"]).parquet(
         os.path.join(folder, "channel_rules.parquet")))
 
-    def classify(batch: DataFrame) -> DataFrame:
-        v = loading.type_visits(batch.select("row.*"))
+    def classify(copies: DataFrame) -> DataFrame:
+        v = loading.type_visits(copies)
         c = channels.classify_with_rules(v, referrers, rules)
-        return v.select("visit_id", "dt").join(c.select("visit_id", "channel"), "visit_id")
+        return v.select("visit_id", "dt", "batch_date", "ingest_seq").join(c.select("visit_id", "channel"), "visit_id")
 
-    run(best_visit_copies(stream_source(spark, folder, "visit_log")), root, transform=classify)
-    latest = newest_per_key(spark, root, ["visit_id"])
+    latest = append_visits(spark, folder, root, classify)
     return latest.groupBy("dt", F.col("channel").alias("last_channel")).agg(
         F.count("*").alias("visits"))
 
