@@ -454,6 +454,19 @@ def page_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return insights.page_funnel(p.classified_in_window, p.page_views, p.last_click)
 
 
+def project_late_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """What recent touch dates will have earned when all their payments are in."""
+    p = _p(spark, folder)
+    return insights.project_late_revenue(p.classified_in_window, p.last_click, p.settings)
+
+
+def creative_change_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks, spend and revenue of every creative version, against the version before it."""
+    p = _p(spark, folder)
+    clicked = creatives.creative_as_of(p.with_levels(p.classified_in_window), p.ad_versions)
+    return insights.creative_change_effect(p.ad_versions, p.ad_costs, clicked, p.last_click, p.settings)
+
+
 def markov_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Last-click revenue shared by how much conversion falls when a channel is removed."""
     p = _p(spark, folder)
