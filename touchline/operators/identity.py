@@ -44,13 +44,6 @@ def link_scan_start(last_full_scan: dt.date | None, settings: Settings = DEFAULT
     return today - dt.timedelta(days=settings.links_recent_days)
 
 
-def accumulate_links(existing: DataFrame, observed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Insert-only link set: (next set, pairs added this run)."""
-    added = observed.select("client_id", "account_id").distinct().join(
-        existing, ["client_id", "account_id"], "left_anti")
-    return existing.unionByName(added), added
-
-
 def household_ids(links: DataFrame) -> DataFrame:
     """Per linked browser: its accounts sorted by byte order joined by '|'."""
     return links.groupBy("client_id").agg(

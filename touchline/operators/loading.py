@@ -161,21 +161,6 @@ def high_water_marks(visits: DataFrame, ad_costs: DataFrame, keyword_costs: Data
     return out
 
 
-def reload_from_mark(existing: DataFrame, batch: DataFrame, date_col: str,
-                     mark: dt.date, until: dt.date) -> DataFrame:
-    """Next state of an incrementally loaded table.
-
-    The mark's day may have been landed partially, so it is replaced whole:
-    earlier days are kept and the batch's rows from the mark up to (not
-    including) ``until`` are appended. An empty batch changes nothing.
-    """
-    d = F.col(date_col)
-    fresh = batch.where((d >= F.lit(mark)) & (d < F.lit(until)))
-    if fresh.isEmpty():
-        return existing
-    return existing.where(d < F.lit(mark)).unionByName(fresh, allowMissingColumns=True)
-
-
 def key_text(cols: Sequence[Column]) -> Column:
     """Key parts as text joined by '|', dates as YYYY-MM-DD."""
     return F.concat_ws("|", *[c.cast("string") for c in cols])
