@@ -96,45 +96,48 @@ def _sketches(docs: DataFrame, like: int) -> DataFrame:
     return materialize(docs.select("doc_id", "text").mapInArrow(sketch, _SKETCH), "shingle-sketches")
 
 
-def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The sorted shingles of the documents in ``wanted`` (id), and of a few others."""
+def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts (id, text) of the documents in ``wanted`` (id), and of a few others."""
     place = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER))
     shared = docs.sparkSession.sparkContext.broadcast(_marks(wanted.select(place("id").alias("place")), FILTER))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.unpackbits(shared.value).view(bool)
         for batch in batches:
-            kept = batch.filter(pa.array(known[batch.column(2).to_numpy()]))
-            for part in w.slices(iter([kept])):
-                hashes, first = w.shingles(part.column(1), WORDS)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0).cast(pa.int64()), pa.array(
-                        [np.unique(hashes[a:b]).tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())],
-                    names=["id", "shingles"])
+            yield batch.filter(pa.array(known[batch.column(2).to_numpy()])).select([0, 1])
 
-    return (docs.where("doc_id is not null").select("doc_id", "text", place("doc_id").alias("place"))
-            .mapInArrow(read, "id long, shingles binary"))
+    return (docs.where("doc_id is not null")
+            .select(F.col("doc_id").cast("long").alias("id"), "text", place("doc_id").alias("place"))
+            .mapInArrow(read, "id long, text string"))
+
+
+def _sets(ids: pa.Array, texts: pa.Array) -> Iterator[np.ndarray]:
+    """The sorted shingles of each text; those of a repeated id are found once."""
+    _, at, of = np.unique(ids.to_numpy(), return_index=True, return_inverse=True)
+    hashes, first = w.shingles(texts.take(pa.array(at)), WORDS)
+    own = [np.unique(hashes[a:b]) for a, b in zip(first[:-1], first[1:])]
+    return (own[k] for k in of)
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, like: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar, by exact intersection.
 
-    Only the texts of these pairs are read again, so no other set is ever moved.
+    Only the texts of these pairs are moved. A text compresses well and its shingles do not,
+    so they are found where both texts have met.
     """
     pairs = materialize(pairs.select("a", "b"), "pairs")
-    sets = _sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")))
+    texts = _texts(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")))
 
     def intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in w.slices(batches, "x"):
             right = np.zeros(batch.num_rows, bool)
-            for i in range(batch.num_rows):
-                x, y = (np.frombuffer(batch.column(k)[i].as_buffer(), np.uint64) for k in (2, 3))
+            for i, (x, y) in enumerate(zip(_sets(batch.column(0), batch.column(2)), _sets(batch.column(1), batch.column(3)))):
                 common = len(np.intersect1d(x, y, assume_unique=True))
                 right[i] = 100 * common >= like * (len(x) + len(y) - common)
             yield batch.select([0, 1]).filter(pa.array(right))
 
-    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b"))
+    both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("x")), "a")
+            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("y")), "b"))
     return materialize(both.select("a", "b", "x", "y").mapInArrow(intersect, "a long, b long"), "links")
 
 
