@@ -87,6 +87,26 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             start = end
 
 
+def parts(batches: Iterator[pa.RecordBatch], column: str = "text",
+          most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Slices in which a text of more than ``most`` bytes comes as several rows.
+
+    It is cut before white space, so words stay whole; a longer word does, too.
+    """
+    for batch in slices(batches, column, most):
+        own = batch.schema.get_field_index(column)
+        data, _ = buffer_of(batch.column(own))
+        if batch.num_rows > 1 or len(data) <= most:
+            yield batch
+            continue
+        gaps = np.flatnonzero(SPACE[data])
+        after = np.searchsorted(gaps, np.arange(most, len(data), most))
+        cuts = np.concatenate([[0], np.unique(gaps[after[after < len(gaps)]]), [len(data)]])
+        for start, end in zip(cuts[:-1], cuts[1:]):
+            text = pa.array([data[start:end].tobytes()], pa.binary()).view(pa.string())
+            yield batch.set_column(own, column, text)
+
+
 def buffer_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and where each begins; a null is an empty text."""
     texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
