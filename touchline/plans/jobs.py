@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT, Settings
+from touchline.functions.parsing import wall_clock
 from touchline.operators import attribution, channels, creatives, identity, journeys
-from touchline.operators import insights, loading, markov, quality, reports, traffic
+from touchline.operators import insights, loading, markov, quality, referrals, reports, traffic
 from touchline.plans.audit import quality_report
 from touchline.plans.mart import MartBuild
 from touchline.plans.nightly import nightly_refresh as refresh
@@ -460,6 +461,13 @@ def project_late_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return insights.project_late_revenue(p.classified_in_window, p.last_click, p.settings)
 
 
+def referral_network(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts that each inviter brought, directly and through others, and what they paid."""
+    p = _p(spark, folder)
+    approved = p.payments.where((F.col("status") == "approved") & (F.col("created_ts") < wall_clock(p.settings.as_of)))
+    return referrals.referral_network(p.raw.account_docs, approved, p.referrers, materialize)
+
+
 def creative_change_effect(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks, spend and revenue of every creative version, against the version before it."""
     p = _p(spark, folder)
