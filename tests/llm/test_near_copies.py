@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from touchline.llm import near_copies as nc
 from touchline.llm.near_copies import near_copies, one_of_each
 
 
@@ -51,6 +52,21 @@ def test_components(spark, rows):
     assert {r.doc_id for r in kept.collect()} == {r.component_id for r in got}
 
 
+def test_bitmaps_tell_large_sets_apart(spark):
+    """Long texts without a common word are no candidates."""
+    docs = spark.createDataFrame([(i, " ".join(f"w{i}x{k}" for k in range(1000))) for i in range(2)], "doc_id long, text string")
+    one, other = (nc._sketches(docs, 80).where(f"doc_id = {i}").select("n", "bits") for i in range(2))
+    both = one.crossJoin(other.toDF("other_n", "other_bits"))
+    assert both.select(nc._may_link(80)).first()[0] is False
+
+
+def test_common_and_rare_shingles_find_the_same_components(spark, rows, monkeypatch):
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for few in (1, 1000):
+        monkeypatch.setattr(nc, "FEW", few)
+        assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies(docs).collect()} == plain(rows)
+
+
 def test_few_rows(spark):
     docs = spark.createDataFrame([(None, "a b c"), (7, None)], "doc_id long, text string")
     assert {tuple(r) for r in near_copies(docs).collect()} == {(None, 1, None), (7, 0, 7)}

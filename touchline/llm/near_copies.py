@@ -3,11 +3,11 @@
 A document is the set of its distinct runs of five words; two link when their
 Jaccard similarity reaches a threshold, and linked documents form a component.
 Equal sets are one class, and only classes are compared. Two linked sets must
-share one of their first shingles in any common order (prefix filter), so
-classes meet in tiles of one such shingle and one band of set sizes. There, the
-differing bits of two hashed bitmaps, and the differing first shingles, are lower
-bounds of the differing shingles. Only pairs within reach have their sorted
-shingles intersected.
+share one of their first shingles in any common order (prefix filter). The few
+classes of a rare shingle meet directly, those of a common one in tiles of the
+shingle and one band of set sizes. The differing bits of two hashed bitmaps, and
+the differing first shingles, are lower bounds of the differing shingles. Only
+pairs within reach have their sorted shingles intersected.
 
 Large groups are joined up first: each class is compared with one likely partner.
 A second round then compares every remaining pair of different components, so
@@ -30,6 +30,8 @@ WORDS = 5
 #: Least similarity in hundredths.
 LIKE = 80
 BITMAP_LONGS = 8
+#: Classes of one shingle that are paired without their bitmaps, as so few pairs are smaller than these.
+FEW = 8
 #: Counters that tell common shingles from others; common ones come last in the order.
 COUNTERS = 1 << 20
 #: Places of the filter that picks the texts to compare. A larger corpus passes more, never less.
@@ -83,9 +85,9 @@ def _sketches(docs: DataFrame, like: int) -> DataFrame:
                 prefix.append(own[:len(own) - (-(-like * len(own) // 100)) + 1])
                 upto = np.searchsorted(own, np.array(PARTS, np.uint64))
                 below.append(np.where(upto < len(prefix[-1]), upto, UNKNOWN))
-                marks = np.zeros(64 * BITMAP_LONGS, bool)
-                marks[(mixed % np.uint64(len(marks))).astype(np.int64)] = True
-                bits.append(np.packbits(marks).view(np.int64))
+                # Whether a bit has an odd number of shingles: that tells large sets apart, too.
+                marks = np.bincount((mixed % np.uint64(64 * BITMAP_LONGS)).astype(np.int64), minlength=64 * BITMAP_LONGS) & 1
+                bits.append(np.packbits(marks.astype(bool)).view(np.int64))
             lists = [pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum([len(x) for x in part])]).astype(np.int32),
                                               np.concatenate(part).view(np.int64)) for part in (prefix, bits, below)]
             yield pa.RecordBatch.from_arrays(
@@ -214,15 +216,17 @@ def near_copies(docs: DataFrame, like: int = LIKE) -> DataFrame:
               .groupBy("id").agg(F.max_by("other_id", F.struct("_common", -F.col("other_id"))).alias("b")))
     links = _linked(likely.select(F.col("id").alias("a"), "b"), docs, like)
 
+    apart = _apart(met, components(links))
     # Tiles: a set meets those of its own band of sizes and of the next.
-    left = _apart(met, components(links)).join(traits.select("id", "bits"), "id").withColumn(
+    left = apart.where(F.col("_count") > FEW).drop("_count").join(traits.select("id", "bits"), "id").withColumn(
         "tile", F.floor(F.log(F.col("n")) / F.log(F.lit(100 / like)) + 1e-9))
     right = left.select("shingle", F.explode(F.array("tile", F.col("tile") - 1)).alias("tile"),
                         *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "at", "root", "bits")])
     pairs = (left.join(right, ["shingle", "tile"])
              .where((F.col("root") != F.col("other_root")) & _may_link(like)
-                    & (F.struct("n", "id") < F.struct("other_n", "other_id"))))
-    pairs = _in_reach(pairs, traits, others, like).select(F.col("id").alias("a"), F.col("other_id").alias("b"))
+                    & (F.struct("n", "id") < F.struct("other_n", "other_id")))
+             .select("id", "n", "at", "other_id", "other_n", "other_at"))
+    pairs = _in_reach(pairs.union(_few_pairs(apart.where(F.col("_count") <= FEW), like)), traits, others, like).select(F.col("id").alias("a"), F.col("other_id").alias("b"))
     roots = components(links.union(_linked(pairs, docs, like)))
     named = classes.select("n", "low", "high", "id").join(roots, "id", "left").select(
         "n", "low", "high", F.coalesce("root", "id").alias("root"))
@@ -231,11 +235,24 @@ def near_copies(docs: DataFrame, like: int = LIKE) -> DataFrame:
 
 
 def _apart(met: DataFrame, roots: DataFrame) -> DataFrame:
-    """The rows of ``met`` whose shingle stands in several components, with their ``root``."""
+    """The rows of ``met`` whose shingle stands in several components, with their ``root``.
+
+    ``_count`` is the number of classes that have the shingle.
+    """
     same = Window.partitionBy("shingle")
     return (met.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
             .withColumn("_several", F.min("root").over(same) != F.max("root").over(same))
-            .where("_several").drop("_several"))
+            .withColumn("_count", F.count("*").over(same)).where("_several").drop("_several"))
+
+
+def _few_pairs(apart: DataFrame, like: int) -> DataFrame:
+    """The pairs of different components that meet at each shingle, if their sizes allow a link."""
+    return (apart.groupBy("shingle").agg(F.sort_array(F.collect_list(F.struct("n", "id", "at", "root"))).alias("all"))
+            .select("all", F.posexplode("all").alias("_place", "one"))
+            .select("one", F.explode(F.slice("all", F.col("_place") + 2, FEW)).alias("other"))
+            .where((F.col("one.root") != F.col("other.root")) & (100 * F.col("one.n") >= like * F.col("other.n")))
+            .select("one.id", "one.n", "one.at", F.col("other.id").alias("other_id"), F.col("other.n").alias("other_n"),
+                    F.col("other.at").alias("other_at")))
 
 
 def one_of_each(docs: DataFrame, like: int = LIKE) -> DataFrame:
